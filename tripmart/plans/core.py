@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import green_service_zone, month_start
 from tripmart.operators import known_zones, limit_rows, tag_service, with_zone
 from tripmart.plans.options import DEFAULT, Options
+from tripmart.plans.staging import STG_FHV_TRIPS_SQL, STG_GREEN_TRIPS_SQL, STG_YELLOW_TRIPS_SQL
 
 FACT_COLUMNS = [
     "tripid", "vendorid", "service_type", "ratecodeid",
@@ -113,7 +114,6 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) of the core models, composed from the staging
 # SQL; tests compare the models with it.
-from tripmart.plans.staging import STG_FHV_TRIPS_SQL, STG_GREEN_TRIPS_SQL, STG_YELLOW_TRIPS_SQL  # noqa: E402
 
 DIM_ZONES_SQL = """
 SELECT CAST(LocationID AS BIGINT) AS locationid, Borough AS borough, Zone AS zone,
