@@ -20,12 +20,13 @@ DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
+# Surrounding white space (a trailing CR included) and one pair of quotes.
+FIELD_PATTERN = r'^\s*"?\s*(.*?)\s*"?\s*$'
+
+
 def clean_field(c: Column) -> Column:
     """Strip a trailing CR, surrounding spaces and quotes; empty text is NULL."""
-    c = F.regexp_replace(c, r"\r$", "")
-    c = F.trim(c)
-    c = F.regexp_replace(c, r'^"(.*)"$', "$1")
-    c = F.trim(c)
+    c = F.regexp_extract(c, FIELD_PATTERN, 1)
     return F.when(c != "", c)
 
 
@@ -34,8 +35,9 @@ def parse_field(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return c
     if isinstance(data_type, (T.LongType, T.IntegerType)):
-        whole = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
-        return F.when(c.rlike(INTEGER_PATTERN), whole.try_cast(data_type))
+        # a decimal read keeps '1.0' (a whole number) and rejects '1.5' below
+        d = c.try_cast(T.DecimalType(38, 9))
+        return F.when(d == F.floor(d), d.try_cast(data_type))
     if isinstance(data_type, T.DoubleType):
         return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast(T.DoubleType()))
     if isinstance(data_type, T.TimestampNTZType):

@@ -1,11 +1,15 @@
 """Graph algorithms over edge DataFrames, run as iterative Spark jobs.
 
-Both algorithms keep their state (ranks, labels) as DataFrames and iterate
-joins and grouped aggregates. Each iteration's state is materialised, and
-every few iterations it is checkpointed to the shared checkpoint folder, so
-lineage stays short and a lost executor costs at most a few iterations.
-Only one or two numbers per iteration (a convergence measure) reach the
-driver.
+Both algorithms keep their state (ranks, labels) as DataFrames. One
+iteration is one join of the edges with the state, and one grouped
+aggregate: the messages along edges are unioned with each node's own state
+and reduced per node in a single shuffle, which also yields the node's change
+for the convergence test. The state is used twice per iteration, so its plan
+would double every round; instead each iteration's state is checkpointed to
+the shared checkpoint folder and read back as a leaf. That keeps planning
+time constant, cuts lineage, and means a lost executor costs at most one
+iteration. The state holds one row per node (zones, bases), not per trip.
+Only one or two numbers per iteration reach the driver.
 """
 
 from __future__ import annotations
@@ -15,15 +19,10 @@ from pyspark.sql import functions as F
 
 from tripmart.sources.catalog import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 5
 
-
-def _materialise(df: DataFrame, iteration: int, every: int = CHECKPOINT_EVERY) -> DataFrame:
-    if iteration % every == 0:
-        return df.checkpoint(eager=True)
-    df = df.cache()
-    df.count()
-    return df
+def _keep(df: DataFrame) -> DataFrame:
+    """Write the iteration's state to the checkpoint folder and read it back."""
+    return df.checkpoint(eager=True)
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -39,43 +38,43 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     ensure_checkpoint_dir(spark)
     e = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    trans = (e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    trans = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     trans = trans.checkpoint(eager=True)
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = (nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
-             .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")))
-    nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
+    nodes = (nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("has_out")), "node", "left")
+             .select("node", F.col("has_out").isNull().alias("dangling")))
+    state = nodes.select("node", "dangling", F.lit(0.0).alias("rank")).checkpoint(eager=True)
+    n = state.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = _materialise(nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")), 0)
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+        return state.select("node", "rank")
+    state = state.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
+    dangling_mass = state.where("dangling").count() / n
     for i in range(1, max_iter + 1):
-        contrib = (trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        new = (nodes.join(contrib, nodes.node == contrib.dst, "left")
-               .select("node", "dangling",
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank")))
-        new = _materialise(new, i)
-        stats = (new.alias("a").join(ranks.alias("b"), "node")
-                 .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("delta"),
-                      F.sum(F.when(F.col("a.dangling"), F.col("a.rank")).otherwise(0.0)).alias("dm"))
-                 .first())
-        ranks.unpersist()
-        ranks = new
+        msgs = trans.join(state.select(F.col("node").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("node"), (F.col("p") * F.col("rank")).alias("c"),
+            F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling"))
+        own = state.select("node", F.lit(0.0).alias("c"), F.col("rank").alias("old"), "dangling")
+        summed = msgs.unionByName(own).groupBy("node").agg(
+            F.sum("c").alias("c"), F.max("old").alias("old"), F.max("dangling").alias("dangling"))
+        new_rank = F.lit((1 - damping) / n) + F.lit(damping) * (F.col("c") + F.lit(dangling_mass / n))
+        new = _keep(summed.select("node", "dangling", new_rank.alias("rank"),
+                                  F.abs(new_rank - F.col("old")).alias("delta")))
+        stats = new.agg(F.sum("delta").alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm")).first()
+        state = new.select("node", "dangling", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
             break
-    return ranks.select("node", "rank")
+    return state.select("node", "rank")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``a`` and ``b`` (undirected).
-    Labels spread along edges by minimum until nothing changes; each round
-    also jumps labels to their label's label, which shortens long chains.
+    Each round a node takes the smallest label among itself and its
+    neighbours, then jumps to its label's own label, which halves long
+    chains; rounds repeat until no label changes.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -83,21 +82,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     sym = (pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
            .union(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct())
     sym = sym.checkpoint(eager=True)
-    labels = _materialise(nodes.select("node").distinct().select("node", F.col("node").alias("label")), 0)
+    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for i in range(1, max_iter + 1):
         msgs = sym.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
-            F.col("dst").alias("node"), "label")
-        spread = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
-        # pointer jump: take the label of the node named by the label
-        jumped = (spread.alias("s").join(spread.select(F.col("node").alias("ln"), F.col("label").alias("ll")),
-                                         F.col("s.label") == F.col("ln"), "left")
-                  .select(F.col("s.node").alias("node"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("ll"), F.col("s.label"))).alias("label")))
-        new = _materialise(jumped, i)
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels.unpersist()
-        labels = new
+            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        spread = msgs.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        hop = spread.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
+        jumped = (spread.join(hop, spread.label == hop.via, "left")
+                  .select("node", F.least("label", F.coalesce("via_label", "label")).alias("label"), "old"))
+        new = _keep(jumped)
+        changed = new.where(F.col("label") != F.col("old")).count()
+        labels = new.select("node", "label")
         if changed == 0:
             break
     return labels

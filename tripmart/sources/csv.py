@@ -97,25 +97,47 @@ def read_converted(spark: SparkSession, lake_root: str, service: str) -> DataFra
     return df.select(F.lit(service).alias("service"), "source_month", *cols)
 
 
+def _unreadable_at(field, position, schema: T.StructType):
+    """True when the cleaned field at 0-based ``position`` does not parse as its column."""
+    kinds = F.array(*[F.lit(_kind(f.dataType)) for f in schema.fields])
+    kind = F.get(kinds, position)
+    c = clean_field(field)
+    return (c.isNotNull()
+            & (((kind == "long") & is_unreadable(c, T.LongType()))
+               | ((kind == "double") & is_unreadable(c, T.DoubleType()))
+               | ((kind == "timestamp") & is_unreadable(c, T.TimestampNTZType()))))
+
+
+def _kind(data_type: T.DataType) -> str:
+    if isinstance(data_type, (T.LongType, T.IntegerType)):
+        return "long"
+    if isinstance(data_type, T.DoubleType):
+        return "double"
+    if isinstance(data_type, T.TimestampNTZType):
+        return "timestamp"
+    return "string"
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Data lines the typed conversion cannot read in full.
 
     ``lines`` has file_path, line_number, line. Reports field-count
     mismatches, else the leftmost column whose non-empty field does not parse.
-    Lines are split on commas (trip files quote no commas).
+    Lines are split on commas (trip files quote no commas); one lambda over
+    the field array checks every field, so the plan stays small whatever the
+    column count.
     """
     parts = []
     service = F.regexp_extract("file_path", PATH_PATTERN, 1)
     body = F.regexp_replace("line", r"\r$", "")
     data = lines.where((F.col("line_number") > 1) & (F.trim(body) != ""))
     for name, schema in CSV_SERVICES.items():
-        fields = F.split(body, ",", -1)
-        svc = data.where(service == name).select("file_path", "line_number", fields.alias("f"))
+        names = F.array(*[F.lit(f.name) for f in schema.fields])
+        svc = data.where(service == name).select("file_path", "line_number", F.split(body, ",", -1).alias("f"))
+        bad_positions = F.filter(
+            F.transform("f", lambda x, i: F.when(_unreadable_at(x, i, schema), i)), lambda p: p.isNotNull())
+        first_bad = F.get(names, F.array_min(bad_positions))
         n = len(schema.fields)
-        first_bad = F.coalesce(*[
-            F.when(is_unreadable(clean_field(F.get(F.col("f"), i)), fld.dataType), F.lit(fld.name))
-            for i, fld in enumerate(schema.fields)
-        ])
         parts.append(svc.select(
             "file_path", "line_number",
             F.when(F.size("f") != n, "field_count").when(first_bad.isNotNull(), "bad_value").alias("reason"),
