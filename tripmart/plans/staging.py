@@ -34,7 +34,8 @@ def _as_long(raw: DataFrame, name: str) -> Column:
     return to_int(name)
 
 
-def _taxi_columns(raw: DataFrame, service: schemas.Service, opts: Options, fee: str) -> list[Column]:
+def taxi_columns(raw: DataFrame, service: schemas.Service, opts: Options, fee: str) -> list[Column]:
+    """Typed staging columns of a deduplicated green or yellow frame (batch or stream)."""
     vendor, pickup = service.key
     dropoff = service.dropoff
     scale = opts.money_scale
@@ -71,7 +72,7 @@ def _raw_order(service: schemas.Service, fee: str) -> list[str]:
 def _stage_taxi(raw: DataFrame, service: schemas.Service, fee: str, opts: Options) -> DataFrame:
     order = [c for c in _raw_order(service, fee) if c in raw.columns]
     kept = dedupe(drop_null_keys(raw, *service.key), list(service.key), order)
-    out = kept.select(*_taxi_columns(kept, service, opts, fee))
+    out = kept.select(*taxi_columns(kept, service, opts, fee))
     return limit_rows(out, opts.test_run_limit, ["tripid"])
 
 
