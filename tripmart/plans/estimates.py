@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 
-DISTINCT_RSD = 0.01      # relative standard deviation of the distinct-count sketch
+# Relative standard deviation of the distinct-count sketch. 0.004 gives 2^17
+# registers (about 100 KB per service and month), so even a month of a few
+# dozen keys stays within 5% of the exact count.
+DISTINCT_RSD = 0.004
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 
