@@ -234,3 +234,25 @@ def base_affiliation_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     edges = fhv.select(F.col("dispatching_base_num").alias("a"), F.col("affiliated_base_number").alias("b"))
     groups = connected_components(nodes, edges)
     return groups.select(F.col("node").alias("base_num"), F.col("label").alias("group_id"))
+
+
+# --- learned models ----------------------------------------------------------------
+
+def tip_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.plans import learning
+    return learning.tip_model(read_raw(spark, source_dir, "yellow"))
+
+
+def trip_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.plans import learning
+    return learning.trip_time_model(read_raw(spark, source_dir, "hvfhv"))
+
+
+def fare_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.plans import learning
+    return learning.fare_model(read_raw(spark, source_dir, "hvfhv"))
+
+
+def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.plans import learning
+    return learning.zone_demand_forecast(read_raw(spark, source_dir, "hvfhv"))
