@@ -35,6 +35,7 @@ CASES = [
     (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     (jobs.check_relationship, quality.CHECK_RELATIONSHIP_SQL),
     (jobs.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
+    (jobs.sql_functions, jobs.SQL_FUNCTIONS_SQL),
 ]
 
 

@@ -256,3 +256,16 @@ def fare_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     from tripmart.plans import learning
     return learning.zone_demand_forecast(read_raw(spark, source_dir, "hvfhv"))
+
+
+# Reference SQL (DuckDB dialect) of the SQL-function labels over every distinct raw code.
+SQL_FUNCTIONS_SQL = """
+SELECT 'payment' AS kind, CAST(payment_type AS VARCHAR) AS raw_value,
+       CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
+            WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' ELSE 'EMPTY' END AS description
+FROM (SELECT DISTINCT payment_type FROM (SELECT payment_type FROM green_trips
+                                         UNION ALL SELECT payment_type FROM yellow_trips) p) d
+UNION ALL
+SELECT 'shared_ride' AS kind, sr_flag AS raw_value,
+       CASE WHEN TRY_CAST(sr_flag AS DECIMAL(38,0)) = 1 THEN 'Shared' ELSE 'Non-Shared' END AS description
+FROM (SELECT DISTINCT sr_flag FROM fhv_trips) f"""
