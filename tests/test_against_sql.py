@@ -36,6 +36,18 @@ CASES = [
     (jobs.check_relationship, quality.CHECK_RELATIONSHIP_SQL),
     (jobs.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
     (jobs.sql_functions, jobs.SQL_FUNCTIONS_SQL),
+    (jobs.scan_parquet, jobs.SCAN_PARQUET_SQL),
+    (jobs.scan_parquet_schema, jobs.SCAN_PARQUET_SCHEMA_SQL),
+    (jobs.known_zones, jobs.KNOWN_ZONES_SQL),
+    (jobs.dedupe_trips, jobs.DEDUPE_TRIPS_SQL),
+    (jobs.union_distinct, jobs.UNION_DISTINCT_SQL),
+    (jobs.surrogate_key, jobs.SURROGATE_KEY_SQL),
+    (jobs.typed_casts, jobs.TYPED_CASTS_SQL),
+    (jobs.payment_labels, jobs.PAYMENT_LABELS_SQL),
+    (jobs.shared_ride_labels, jobs.SHARED_RIDE_LABELS_SQL),
+    (jobs.base_id_udf, hvfhv.HVFHV_BASE_IDS_SQL),
+    (jobs.materialize_view, staging.STG_GREEN_TRIPS_SQL),
+    (jobs.materialize_table, core.DIM_ZONES_SQL),
 ]
 
 
@@ -44,7 +56,7 @@ def test_small_scale(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), duck(small_dir), sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows(spark, odd_dir, job, sql):
     """Nulls, repeated rows and repeated keys give the same answers."""
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)

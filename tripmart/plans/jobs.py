@@ -16,7 +16,7 @@ from tripmart import schemas
 from tripmart.functions import register_functions
 from tripmart.operators.graph import connected_components, weighted_pagerank
 from tripmart.operators.quality import enforce
-from tripmart.plans import audits, build, core, estimates, hvfhv, marts, notebook, quality
+from tripmart.plans import audits, build, core, estimates, hvfhv, marts, notebook, quality, staging
 from tripmart.plans.options import Options
 from tripmart.sources import csv as trip_csv
 from tripmart.sources.catalog import warehouse_for
@@ -269,3 +269,148 @@ UNION ALL
 SELECT 'shared_ride' AS kind, sr_flag AS raw_value,
        CASE WHEN TRY_CAST(sr_flag AS DECIMAL(38,0)) = 1 THEN 'Shared' ELSE 'Non-Shared' END AS description
 FROM (SELECT DISTINCT sr_flag FROM fhv_trips) f"""
+
+
+# --- building blocks run over whole tables ---------------------------------------
+
+def scan_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Green trips as stored, schema from the Parquet footer."""
+    return read_table(spark, source_dir, schemas.TABLES["green"])
+
+
+def scan_parquet_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High-volume trips bound by name to the declared 24-column schema."""
+    from tripmart.sources.files import read_parquet
+    from tripmart.sources.tables import table_path
+    return read_parquet(spark, table_path(source_dir, schemas.TABLES["hvfhv"]), schemas.HVFHV_SOURCE)
+
+
+def known_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone dimension rows whose borough is known ('N/A' included)."""
+    from tripmart.operators import known_zones as keep_known
+    return keep_known(build.dim_zones(spark, source_dir))
+
+
+def dedupe_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw green trips, one row per (vendor, pickup), NULL vendors dropped."""
+    from tripmart.operators import dedupe, drop_null_keys
+    raw = read_raw(spark, source_dir, "green")
+    key = list(schemas.GREEN.key)
+    order = [c for c in staging._raw_order(schemas.GREEN, "ehail_fee") if c in raw.columns]
+    return dedupe(drop_null_keys(raw, *key), key, order)
+
+
+def union_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged green and yellow trips tagged by service, stacked with duplicate removal."""
+    from tripmart.operators import tag_service, union_trips
+    green = tag_service(build.stg_green_trips(spark, source_dir), "Green")
+    yellow = tag_service(build.stg_yellow_trips(spark, source_dir), "Yellow").withColumnRenamed(
+        "airport_fee", "ehail_fee")
+    return union_trips(green, yellow, distinct=True)
+
+
+def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw green row with its trip key (NULL vendors print a placeholder)."""
+    from tripmart.functions import surrogate_key as key_of
+    raw = read_raw(spark, source_dir, "green")
+    return raw.select(key_of(("VendorID", T.LongType()), ("lpep_pickup_datetime", T.TimestampNTZType())).alias("tripid"),
+                      "VendorID", "lpep_pickup_datetime")
+
+
+def typed_casts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw yellow row with ids rounded to integers, money to whole units."""
+    from tripmart.functions import to_int, to_numeric, to_wall_clock
+    raw = read_raw(spark, source_dir, "yellow")
+    return raw.select(
+        to_int("VendorID").alias("vendorid"), to_int("RatecodeID").alias("ratecodeid"),
+        to_int("passenger_count").alias("passenger_count"),
+        to_wall_clock("tpep_pickup_datetime").alias("pickup_datetime"),
+        to_numeric("trip_distance").alias("trip_distance"), to_numeric("fare_amount").alias("fare_amount"),
+        to_numeric("total_amount").alias("total_amount"))
+
+
+def payment_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw green and yellow payment type with its code and label."""
+    from tripmart.functions import payment_code, payment_description
+    codes = (read_raw(spark, source_dir, "green").select("payment_type")
+             .unionByName(read_raw(spark, source_dir, "yellow").select("payment_type")))
+    return codes.select("payment_type", payment_code("payment_type").alias("payment_code"),
+                        payment_description("payment_type").alias("payment_type_description"))
+
+
+def shared_ride_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw FHV shared-ride flag with its label."""
+    from tripmart.functions import shared_ride_description
+    return read_raw(spark, source_dir, "fhv").select(
+        "sr_flag", shared_ride_description("sr_flag").alias("sr_flag_description"))
+
+
+def base_id_udf(spark: SparkSession, source_dir: str) -> DataFrame:
+    """hvfhv_base_ids computed with the Python (Arrow-batched) UDF instead of built-ins."""
+    from tripmart.functions import base_id_udf as udf
+    raw = read_raw(spark, source_dir, "hvfhv")
+    return raw.select(
+        F.col("pickup_datetime").cast("date").alias("pickup_date"),
+        F.col("dropoff_datetime").cast("date").alias("dropoff_date"),
+        "PULocationID", "DOLocationID", "hvfhs_license_num", udf("dispatching_base_num").alias("base_id"))
+
+
+def materialize_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Green staging exposed as the view stg_green_trips and read through it."""
+    wh = warehouse_for(spark, source_dir)
+    return wh.save(build.stg_green_trips(spark, source_dir), "stg_green_trips", "view")
+
+
+def materialize_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The zone dimension written as a table, rebuilt in full, and read back."""
+    wh = warehouse_for(spark, source_dir)
+    return wh.save(build.dim_zones(spark, source_dir), "dim_zones")
+
+
+# Reference SQL (DuckDB dialect) of the building blocks above.
+SCAN_PARQUET_SQL = "SELECT * FROM green_trips"
+SCAN_PARQUET_SCHEMA_SQL = "SELECT * EXCLUDE (source_month) FROM hvfhv_trips"
+KNOWN_ZONES_SQL = """
+SELECT CAST(LocationID AS BIGINT) AS locationid, Borough AS borough, Zone AS zone,
+       replace(service_zone, 'Boro', 'Green') AS service_zone
+FROM taxi_zones WHERE Borough <> 'Unknown'"""
+DEDUPE_TRIPS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY VendorID, lpep_pickup_datetime ORDER BY
+    RatecodeID ASC NULLS LAST, PULocationID ASC NULLS LAST, DOLocationID ASC NULLS LAST,
+    lpep_dropoff_datetime ASC NULLS LAST, store_and_fwd_flag ASC NULLS LAST, passenger_count ASC NULLS LAST,
+    trip_distance ASC NULLS LAST, trip_type ASC NULLS LAST, fare_amount ASC NULLS LAST, extra ASC NULLS LAST,
+    mta_tax ASC NULLS LAST, tip_amount ASC NULLS LAST, tolls_amount ASC NULLS LAST, ehail_fee ASC NULLS LAST,
+    improvement_surcharge ASC NULLS LAST, total_amount ASC NULLS LAST, payment_type ASC NULLS LAST,
+    congestion_surcharge ASC NULLS LAST, source_month ASC NULLS LAST) AS rn
+  FROM green_trips WHERE VendorID IS NOT NULL AND lpep_pickup_datetime IS NOT NULL) r
+WHERE rn = 1"""
+SURROGATE_KEY_SQL = """
+SELECT md5(coalesce(CAST(VendorID AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
+           coalesce(strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S.%g'), '_dbt_utils_surrogate_key_null_')) AS tripid,
+       VendorID, lpep_pickup_datetime
+FROM green_trips"""
+TYPED_CASTS_SQL = """
+SELECT CAST(CAST(VendorID AS DECIMAL(38,0)) AS BIGINT) AS vendorid,
+       CAST(CAST(RatecodeID AS DECIMAL(38,0)) AS BIGINT) AS ratecodeid,
+       CAST(CAST(passenger_count AS DECIMAL(38,0)) AS BIGINT) AS passenger_count,
+       tpep_pickup_datetime AS pickup_datetime,
+       CAST(trip_distance AS DECIMAL(38,0)) AS trip_distance, CAST(fare_amount AS DECIMAL(38,0)) AS fare_amount,
+       CAST(total_amount AS DECIMAL(38,0)) AS total_amount
+FROM yellow_trips"""
+PAYMENT_LABELS_SQL = """
+SELECT payment_type, coalesce(payment_type, 0) AS payment_code,
+       CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
+            WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' ELSE 'EMPTY' END
+         AS payment_type_description
+FROM (SELECT payment_type FROM green_trips UNION ALL SELECT payment_type FROM yellow_trips) p"""
+SHARED_RIDE_LABELS_SQL = """
+SELECT sr_flag, CASE WHEN TRY_CAST(sr_flag AS DECIMAL(38,0)) = 1 THEN 'Shared' ELSE 'Non-Shared' END
+         AS sr_flag_description
+FROM fhv_trips"""
+
+UNION_DISTINCT_SQL = f"""
+SELECT *, 'Green' AS service_type FROM ({staging.STG_GREEN_TRIPS_SQL}) g
+UNION BY NAME
+SELECT * EXCLUDE (airport_fee), airport_fee AS ehail_fee, 'Yellow' AS service_type
+FROM ({staging.STG_YELLOW_TRIPS_SQL}) y"""

@@ -83,15 +83,26 @@ def csv_to_parquet(spark: SparkSession, raw_root: str, lake_root: str, months: I
         return list(pool.map(convert, jobs))
 
 
-def read_converted(spark: SparkSession, lake_root: str, service: str) -> DataFrame:
-    """Converted months of one service in the unified layout, with service and month."""
+def read_lake(spark: SparkSession, lake_root: str, service: str) -> DataFrame:
+    """Glob scan over every year and month folder of one service's converted Parquet.
+
+    Columns keep their source names; ``source_month`` comes from the folder
+    names. The declared schema is handed to the reader, so no file footer
+    decides the types.
+    """
     schema = CSV_SERVICES[service]
     df = spark.read.schema(schema).parquet(f"{lake_root.rstrip('/')}/pq/{service}/*/*")
     path = F.col("_metadata.file_path")
     month = F.concat(F.regexp_extract(path, r"/([0-9]{4})/([0-9]{2})/[^/]*$", 1), F.lit("-"),
                      F.regexp_extract(path, r"/([0-9]{4})/([0-9]{2})/[^/]*$", 2))
+    return df.withColumn("source_month", month)
+
+
+def read_converted(spark: SparkSession, lake_root: str, service: str) -> DataFrame:
+    """Converted months of one service in the unified layout, with service and month."""
+    df = read_lake(spark, lake_root, service)
     renamed = {c: c[5:] for c in df.columns if c[:5] in ("lpep_", "tpep_")}
-    df = df.withColumn("source_month", month).withColumnsRenamed(renamed)
+    df = df.withColumnsRenamed(renamed)
     cols = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
             for f in UNIFIED.fields]
     return df.select(F.lit(service).alias("service"), "source_month", *cols)
