@@ -56,19 +56,21 @@ def known_zones(zones: DataFrame, borough: str = "borough") -> DataFrame:
     return zones.where(F.col(borough) != F.lit("Unknown"))
 
 
-def with_zone(trips: DataFrame, zones: DataFrame, end: str) -> DataFrame:
+def with_zone(trips: DataFrame, zones: DataFrame, end: str, size_checked: bool = False) -> DataFrame:
     """Inner-join the zone dimension on ``{end}_locationid``.
 
     Adds ``{end}_borough`` and ``{end}_zone``; trips whose id is NULL or has no
     matching zone drop out. ``zones`` has columns locationid, borough, zone;
-    it is broadcast after a size check, so the trips never shuffle for it.
+    it is broadcast after a size check (skipped when the caller already
+    checked and marked it), so the trips never shuffle for it.
     """
     side = zones.select(
         F.col("locationid").alias(f"__{end}_id"),
         F.col("borough").alias(f"{end}_borough"),
         F.col("zone").alias(f"{end}_zone"),
     )
-    joined = trips.join(checked_broadcast(side), F.col(f"{end}_locationid") == F.col(f"__{end}_id"), "inner")
+    side = side if size_checked else checked_broadcast(side)
+    joined = trips.join(side, F.col(f"{end}_locationid") == F.col(f"__{end}_id"), "inner")
     return joined.drop(f"__{end}_id")
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schemas
 from tripmart.sources.conform import conform
+from tripmart.sources.sizing import size_shuffles
+
+_SIZED: set[tuple[int, str]] = set()
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -17,7 +20,15 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read ``{source_dir}/{name}.parquet`` with the schema in its footer."""
+    """Read ``{source_dir}/{name}.parquet`` with the schema in its footer.
+
+    The first read from a source folder sizes the session's shuffles to the
+    folder's bytes (see ``tripmart.sources.sizing``).
+    """
+    marker = (id(spark), source_dir)
+    if marker not in _SIZED:
+        _SIZED.add(marker)
+        size_shuffles(spark, [source_dir])
     return spark.read.parquet(table_path(source_dir, name))
 
 
