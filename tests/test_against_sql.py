@@ -4,6 +4,7 @@ import pytest
 
 from compare import assert_same, duck
 from tripmart.plans import audits, build, core, hvfhv, jobs, marts, notebook, quality, staging
+from tripmart.sources import csv as trip_csv
 
 CASES = [
     (build.stg_green_trips, staging.STG_GREEN_TRIPS_SQL),
@@ -48,6 +49,7 @@ CASES = [
     (jobs.base_id_udf, hvfhv.HVFHV_BASE_IDS_SQL),
     (jobs.materialize_view, staging.STG_GREEN_TRIPS_SQL),
     (jobs.materialize_table, core.DIM_ZONES_SQL),
+    (jobs.csv_bad_lines, trip_csv.CSV_BAD_LINES_SQL),
 ]
 
 

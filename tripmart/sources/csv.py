@@ -155,3 +155,70 @@ def bad_lines(lines: DataFrame) -> DataFrame:
             F.when(F.size("f") == n, first_bad).alias("first_bad_column"),
         ).where(F.col("reason").isNotNull()))
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB dialect) over the trip_csv_lines table, stating what
+# the typed reading and the bad-line report return.
+def _sql_field(i: int) -> str:
+    raw = f"list_extract(fields, {i + 1})"
+    return f"nullif(regexp_extract({raw}, '^\\s*\"?\\s*(.*?)\\s*\"?\\s*$', 1), '')"
+
+
+def _sql_parse(c: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.LongType):
+        d = f"TRY_CAST({c} AS DECIMAL(38,9))"
+        return f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END"
+    if isinstance(data_type, T.DoubleType):
+        pattern = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+        return f"CASE WHEN regexp_full_match({c}, '{pattern}') THEN TRY_CAST({c} AS DOUBLE) END"
+    if isinstance(data_type, T.TimestampNTZType):
+        pattern = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+        return f"CASE WHEN regexp_full_match({c}, '{pattern}') THEN TRY_CAST({c} AS TIMESTAMP) END"
+    return c
+
+
+_SQL_LINES = """
+SELECT file_path, line_number,
+       regexp_extract(file_path, '([^/]+)/([0-9]{4})/([0-9]{2})/[^/]*$', 1) AS service,
+       regexp_extract(file_path, '([^/]+)/([0-9]{4})/([0-9]{2})/[^/]*$', 2) || '-' ||
+       regexp_extract(file_path, '([^/]+)/([0-9]{4})/([0-9]{2})/[^/]*$', 3) AS source_month,
+       string_split(regexp_replace(line, '\\r$', ''), ',') AS fields
+FROM trip_csv_lines
+WHERE line_number > 1 AND trim(regexp_replace(line, '\\r$', '')) <> ''"""
+
+
+def _typed_sql(service: str) -> str:
+    schema = CSV_SERVICES[service]
+    parsed = {f.name: _sql_parse(_sql_field(i), f.dataType) for i, f in enumerate(schema.fields)}
+    cols = []
+    for f in UNIFIED.fields:
+        source = {"pickup_datetime": f"{'lpep' if service == 'green' else 'tpep'}_pickup_datetime",
+                  "dropoff_datetime": f"{'lpep' if service == 'green' else 'tpep'}_dropoff_datetime"}.get(f.name, f.name)
+        sql_type = {"bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR",
+                    "timestamp_ntz": "TIMESTAMP"}[f.dataType.simpleString()]
+        expr = parsed.get(source, "NULL")
+        cols.append(f"CAST({expr} AS {sql_type}) AS {f.name}")
+    return (f"SELECT service, source_month, {', '.join(cols)} FROM ({_SQL_LINES}) l "
+            f"WHERE service = '{service}'")
+
+
+def _bad_sql(service: str) -> str:
+    schema = CSV_SERVICES[service]
+    n = len(schema.fields)
+    checks = " ".join(
+        f"WHEN {_sql_field(i)} IS NOT NULL AND {_sql_parse(_sql_field(i), f.dataType)} IS NULL THEN '{f.name}'"
+        for i, f in enumerate(schema.fields) if not isinstance(f.dataType, T.StringType))
+    first_bad = f"CASE {checks} END"
+    return f"""
+SELECT file_path, line_number,
+       CASE WHEN len(fields) <> {n} THEN 'field_count' ELSE 'bad_value' END AS reason,
+       CASE WHEN len(fields) = {n} THEN {first_bad} END AS first_bad_column
+FROM ({_SQL_LINES}) l
+WHERE service = '{service}' AND (len(fields) <> {n} OR {first_bad} IS NOT NULL)"""
+
+
+TYPED_CSV_LINES_SQL = " UNION ALL ".join(_typed_sql(s) for s in CSV_SERVICES)
+CSV_BAD_LINES_SQL = " UNION ALL ".join(_bad_sql(s) for s in CSV_SERVICES)
+GREEN_CSV_LINES_SQL = "SELECT " + ", ".join(
+    f"{f.name.replace('lpep_', '')} AS {f.name}" for f in schemas.GREEN_SOURCE.fields
+) + f" FROM ({_typed_sql('green')}) g"
