@@ -2,6 +2,9 @@
 
 import pytest
 
+from tripmart.operators.quality import CheckFailed
+from tripmart.sources.catalog import warehouse_for
+
 from compare import assert_same, duck
 from tripmart.plans import audits, build, core, hvfhv, jobs, marts, notebook, quality, staging
 from tripmart.sources import csv as trip_csv
@@ -50,6 +53,9 @@ CASES = [
     (jobs.materialize_view, staging.STG_GREEN_TRIPS_SQL),
     (jobs.materialize_table, core.DIM_ZONES_SQL),
     (jobs.csv_bad_lines, trip_csv.CSV_BAD_LINES_SQL),
+    (jobs.test_run_limit, jobs.TEST_RUN_LIMIT_SQL),
+    (jobs.quality_report, jobs.QUALITY_REPORT_SQL),
+    (jobs.build_all, jobs.BUILD_ALL_SQL),
 ]
 
 
@@ -58,9 +64,26 @@ def test_small_scale(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), duck(small_dir), sql)
 
 
+FAILING_ON_ODD = {"quality_report", "build_all"}
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows(spark, odd_dir, job, sql):
-    """Nulls, repeated rows and repeated keys give the same answers."""
+    """Nulls, repeated rows and repeated keys give the same answers.
+
+    The odd tables hold a month whose totals are all NULL, so the
+    error-severity check fails: the jobs that run it must raise, after
+    writing their tables.
+    """
+    if job.__name__ in FAILING_ON_ODD:
+        with pytest.raises(CheckFailed):
+            job(spark, odd_dir)
+        if job.__name__ == "quality_report":
+            rows = duck(odd_dir).execute(sql).fetchall()
+            assert [r[-1] for r in rows if r[1] == "revenue_monthly_total_amount"] == ["fail"]
+        else:
+            assert warehouse_for(spark, odd_dir).table("monthly_revenue").count() > 0
+        return
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
 
 

@@ -123,12 +123,14 @@ FROM taxi_zones"""
 
 _KNOWN_ZONES = f"SELECT * FROM ({DIM_ZONES_SQL}) z WHERE borough <> 'Unknown'"
 
-FACT_TRIPS_SQL = f"""
+def fact_trips_sql(green_sql: str, yellow_sql: str) -> str:
+    """Reference SQL of the trip fact over the given staging queries."""
+    return f"""
 WITH trips AS (
-  SELECT *, 'Green' AS service_type FROM ({STG_GREEN_TRIPS_SQL}) g
+  SELECT *, 'Green' AS service_type FROM ({green_sql}) g
   UNION ALL BY NAME
   SELECT * EXCLUDE (airport_fee), airport_fee AS ehail_fee, 'Yellow' AS service_type
-  FROM ({STG_YELLOW_TRIPS_SQL}) y
+  FROM ({yellow_sql}) y
 ), zones AS ({_KNOWN_ZONES})
 SELECT t.tripid, t.vendorid, t.service_type, t.ratecodeid,
        t.pickup_locationid, pz.borough AS pickup_borough, pz.zone AS pickup_zone,
@@ -141,6 +143,9 @@ FROM trips t
 JOIN zones pz ON t.pickup_locationid = pz.locationid
 JOIN zones dz ON t.dropoff_locationid = dz.locationid"""
 
+
+FACT_TRIPS_SQL = fact_trips_sql(STG_GREEN_TRIPS_SQL, STG_YELLOW_TRIPS_SQL)
+
 FACT_FHV_TRIPS_SQL = f"""
 WITH zones AS ({_KNOWN_ZONES})
 SELECT t.tripid, t.dispatching_base_num, t.affiliated_base_number,

@@ -414,3 +414,42 @@ SELECT *, 'Green' AS service_type FROM ({staging.STG_GREEN_TRIPS_SQL}) g
 UNION BY NAME
 SELECT * EXCLUDE (airport_fee), airport_fee AS ehail_fee, 'Yellow' AS service_type
 FROM ({staging.STG_YELLOW_TRIPS_SQL}) y"""
+
+
+# Reference SQL (DuckDB dialect) of the test-run build, the quality report and the full build.
+TEST_RUN_LIMIT_SQL = f"""
+SELECT * FROM ({core.fact_trips_sql(
+    f"SELECT * FROM ({staging.STG_GREEN_TRIPS_SQL}) g ORDER BY tripid LIMIT {TEST_RUN_LIMIT}",
+    f"SELECT * FROM ({staging.STG_YELLOW_TRIPS_SQL}) y ORDER BY tripid LIMIT {TEST_RUN_LIMIT}")}) f
+ORDER BY tripid, service_type LIMIT {TEST_RUN_LIMIT}"""
+
+QUALITY_REPORT_SQL = f"""
+WITH g AS ({staging.STG_GREEN_TRIPS_SQL}), z AS ({core.DIM_ZONES_SQL}), m AS ({core.MONTHLY_REVENUE_SQL}),
+counts AS (
+  SELECT 'stg_green_trips' AS table_name, 'tripid' AS column_name, 'unique' AS check_name, 'warn' AS severity,
+         (SELECT count(*) FROM (SELECT tripid FROM g WHERE tripid IS NOT NULL GROUP BY tripid HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_green_trips', 'tripid', 'not_null', 'warn', (SELECT count(*) FROM g WHERE tripid IS NULL)
+  UNION ALL SELECT 'stg_green_trips', 'payment_type', 'accepted_values', 'warn',
+         (SELECT count(DISTINCT payment_type) FROM g WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6))
+  UNION ALL SELECT 'stg_green_trips', 'pickup_locationid', 'relationships', 'warn',
+         (SELECT count(*) FROM g WHERE pickup_locationid IS NOT NULL
+            AND pickup_locationid NOT IN (SELECT locationid FROM z WHERE locationid IS NOT NULL))
+  UNION ALL SELECT 'stg_green_trips', 'dropoff_locationid', 'relationships', 'warn',
+         (SELECT count(*) FROM g WHERE dropoff_locationid IS NOT NULL
+            AND dropoff_locationid NOT IN (SELECT locationid FROM z WHERE locationid IS NOT NULL))
+  UNION ALL SELECT 'monthly_revenue', 'revenue_monthly_total_amount', 'not_null', 'error',
+         (SELECT count(*) FROM m WHERE revenue_monthly_total_amount IS NULL)
+)
+SELECT table_name, column_name, check_name, severity, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'error' THEN 'fail' ELSE 'warn' END AS status
+FROM counts"""
+
+BUILD_ALL_SQL = f"""
+SELECT 'zone_lookup' AS name, 'seed' AS kind, (SELECT count(*) FROM taxi_zones) AS row_count
+UNION ALL SELECT 'dim_zones', 'view', (SELECT count(*) FROM ({core.DIM_ZONES_SQL}))
+UNION ALL SELECT 'stg_green_trips', 'view', (SELECT count(*) FROM ({staging.STG_GREEN_TRIPS_SQL}))
+UNION ALL SELECT 'stg_yellow_trips', 'view', (SELECT count(*) FROM ({staging.STG_YELLOW_TRIPS_SQL}))
+UNION ALL SELECT 'stg_fhv_trips', 'view', (SELECT count(*) FROM ({staging.STG_FHV_TRIPS_SQL}))
+UNION ALL SELECT 'fact_trips', 'table', (SELECT count(*) FROM ({core.FACT_TRIPS_SQL}))
+UNION ALL SELECT 'fact_fhv_trips', 'table', (SELECT count(*) FROM ({core.FACT_FHV_TRIPS_SQL}))
+UNION ALL SELECT 'monthly_revenue', 'table', (SELECT count(*) FROM ({core.MONTHLY_REVENUE_SQL}))"""
