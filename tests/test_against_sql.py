@@ -56,6 +56,7 @@ CASES = [
     (jobs.test_run_limit, jobs.TEST_RUN_LIMIT_SQL),
     (jobs.quality_report, jobs.QUALITY_REPORT_SQL),
     (jobs.build_all, jobs.BUILD_ALL_SQL),
+    (jobs.base_affiliation_groups, jobs.BASE_AFFILIATION_GROUPS_SQL),
 ]
 
 

@@ -453,3 +453,21 @@ UNION ALL SELECT 'stg_fhv_trips', 'view', (SELECT count(*) FROM ({staging.STG_FH
 UNION ALL SELECT 'fact_trips', 'table', (SELECT count(*) FROM ({core.FACT_TRIPS_SQL}))
 UNION ALL SELECT 'fact_fhv_trips', 'table', (SELECT count(*) FROM ({core.FACT_FHV_TRIPS_SQL}))
 UNION ALL SELECT 'monthly_revenue', 'table', (SELECT count(*) FROM ({core.MONTHLY_REVENUE_SQL}))"""
+
+# Reachability by recursion: every node reaches the nodes of its group; the
+# group is named by the smallest reachable node.
+BASE_AFFILIATION_GROUPS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT dispatching_base_num AS node FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
+  UNION SELECT affiliated_base_number FROM fhv_trips WHERE affiliated_base_number IS NOT NULL
+), edges AS (
+  SELECT dispatching_base_num AS a, affiliated_base_number AS b FROM fhv_trips
+  WHERE dispatching_base_num IS NOT NULL AND affiliated_base_number IS NOT NULL
+  UNION SELECT affiliated_base_number, dispatching_base_num FROM fhv_trips
+  WHERE dispatching_base_num IS NOT NULL AND affiliated_base_number IS NOT NULL
+), reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.node, e.b FROM reach r JOIN edges e ON r.other = e.a
+)
+SELECT node AS base_num, min(other) AS group_id FROM reach GROUP BY node"""
