@@ -57,6 +57,7 @@ CASES = [
     (jobs.quality_report, jobs.QUALITY_REPORT_SQL),
     (jobs.build_all, jobs.BUILD_ALL_SQL),
     (jobs.base_affiliation_groups, jobs.BASE_AFFILIATION_GROUPS_SQL),
+    (jobs.heavy_hitter_bases, hvfhv.HEAVY_HITTER_BASES_SQL),
 ]
 
 

@@ -222,3 +222,6 @@ CSV_BAD_LINES_SQL = " UNION ALL ".join(_bad_sql(s) for s in CSV_SERVICES)
 GREEN_CSV_LINES_SQL = "SELECT " + ", ".join(
     f"{f.name.replace('lpep_', '')} AS {f.name}" for f in schemas.GREEN_SOURCE.fields
 ) + f" FROM ({_typed_sql('green')}) g"
+GREEN_LAKE_SQL = "SELECT " + ", ".join(
+    f"{f.name.replace('lpep_', '')} AS {f.name}" for f in schemas.GREEN_SOURCE.fields
+) + f", source_month FROM ({_typed_sql('green')}) g"
