@@ -17,6 +17,7 @@ from tripmart import schemas
 from tripmart.plans import core, staging
 from tripmart.plans.options import DEFAULT, Options
 from tripmart.sources.lake import RawTable, conform_month, replace_months
+from tripmart.operators import dedupe
 from tripmart.streaming.sinks import batch_upserts, latest_per_key, use_rocksdb_state
 
 MONTH_IN_NAME = re.compile(r"([0-9]{4}-[0-9]{2})\.parquet$")
@@ -67,31 +68,94 @@ def ingest_files(spark: SparkSession, landing: str, table: RawTable, checkpoint:
     return table.read(spark)
 
 
+def _survivor_order(service: schemas.Service, columns: list[str]) -> list[str]:
+    fee = "ehail_fee" if service is schemas.GREEN else "airport_fee"
+    return [c for c in staging._raw_order(service, fee) if c in columns]
+
+
+def _nulls_last(c: str) -> list[F.Column]:
+    """Struct fields that order ``c`` ascending with NULLs last."""
+    return [F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(f"{c}__value")]
+
+
+def _revenue_batch(spark: SparkSession, service: schemas.Service, zones: DataFrame, survivors_path: str,
+                   mart_path: str, opts: Options):
+    """foreachBatch writer: store changed survivors, then rebuild the touched months."""
+    stager = staging.stg_green if service is schemas.GREEN else staging.stg_yellow
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("survivor.row.*").withColumn(
+            "pickup_month", F.substring(F.col(service.pickup).cast("string"), 1, 7))
+        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month", "batch_id")
+         .parquet(survivors_path))
+        touched = sorted(r[0] for r in rows.select("pickup_month").distinct().collect())
+        if not touched:
+            return
+        stored = spark.read.parquet(survivors_path).where(F.col("pickup_month").isin(touched))
+        vendor, pickup = service.key
+        latest = dedupe(stored, [vendor, pickup], [F.col("batch_id").desc()])
+        raw = latest.select(*[c for c in service.raw.names if c in latest.columns])
+        staged = stager(raw, opts)
+        empty = staging.stg_yellow if service is schemas.GREEN else staging.stg_green
+        other = empty(spark.createDataFrame([], schemas.YELLOW_RAW if service is schemas.GREEN else schemas.GREEN_RAW), opts)
+        green, yellow = (staged, other) if service is schemas.GREEN else (other, staged)
+        mart = core.monthly_revenue(core.fact_trips(green, yellow, core.dim_zones(zones), opts))
+        (mart.withColumn("pickup_month", F.substring(F.col("revenue_month").cast("string"), 1, 7))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month")
+         .parquet(mart_path))
+    return write
+
+
 def monthly_revenue_stream(spark: SparkSession, green_folder: str, yellow_folder: str, zones: DataFrame,
                            sink: str, checkpoint: str, opts: Options = DEFAULT,
                            files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Keep the monthly revenue mart current as green and yellow trips stream in.
 
-    Staging rules apply over the whole stream: NULL vendors dropped, one row
-    per (service, vendor, pickup) kept in state (the first to arrive), then
-    the fact's zone joins against the static zone dimension, then the mart's
-    grouped sums. Nothing is dropped for arriving late (no watermark), so the
-    key state grows with the data; it is kept in RocksDB.
+    Per service, a streaming aggregation keeps one survivor per (vendor,
+    pickup): the smallest row under the same column order the batch staging
+    uses, so the final mart equals a batch build. Nothing is dropped for
+    arriving late (no watermark); the survivor state lives in RocksDB. A
+    key's pickup month never changes, so each micro-batch stores its changed
+    survivors by pickup month and rebuilds only the mart months they touch
+    (dynamic partition overwrite; a replayed batch rewrites the same
+    partitions).
     """
     use_rocksdb_state(spark)
-    typed = []
-    for svc, folder, fee in ((schemas.GREEN, green_folder, "ehail_fee"), (schemas.YELLOW, yellow_folder, "airport_fee")):
+    queries = []
+    for svc, folder in ((schemas.GREEN, green_folder), (schemas.YELLOW, yellow_folder)):
         raw = _row_stream(spark, folder, svc.raw, files_per_trigger)
         vendor, pickup = svc.key
-        kept = raw.where(F.col(vendor).isNotNull() & F.col(pickup).isNotNull()).dropDuplicates([vendor, pickup])
-        stg = kept.select(*staging.taxi_columns(kept, svc, opts, fee))
-        typed.append(stg)
-    fact = core.fact_trips(typed[0], typed[1], core.dim_zones(zones), opts)
-    mart = core.monthly_revenue(fact)
-    (mart.writeStream.outputMode("update").foreachBatch(batch_upserts(sink))
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
-    schema = mart.schema
-    return latest_per_key(spark, sink, schema, ["revenue_zone", "revenue_month", "service_type"])
+        order = _survivor_order(svc, raw.columns)
+        keyed = raw.where(F.col(vendor).isNotNull() & F.col(pickup).isNotNull())
+        ordered = F.struct(*[f for c in order for f in _nulls_last(c)],
+                           F.struct(*[F.col(c) for c in svc.raw.names]).alias("row"))
+        survivors = keyed.groupBy(vendor, pickup).agg(F.min(ordered).alias("survivor"))
+        writer = _revenue_batch(spark, svc, zones, f"{sink}/survivors/{svc.name}", f"{sink}/mart/{svc.name}", opts)
+        queries.append(survivors.writeStream.outputMode("update").foreachBatch(writer)
+                       .option("checkpointLocation", f"{checkpoint}/{svc.name}")
+                       .trigger(availableNow=True).start())
+    for q in queries:
+        q.awaitTermination()
+    parts = []
+    for svc in (schemas.GREEN, schemas.YELLOW):
+        try:
+            parts.append(spark.read.parquet(f"{sink}/mart/{svc.name}").select(*REVENUE_COLUMNS))
+        except Exception as exc:  # a service with no rows yet has no mart folder
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+REVENUE_COLUMNS = [
+    "revenue_zone", "revenue_month", "service_type", "revenue_monthly_fare", "revenue_month_extra",
+    "revenue_monthly_mta_tax", "revenue_monthly_tip_amount", "revenue_monthly_tolls_amount",
+    "revenue_monthly_ehail_fee", "revenue_monthly_improvement_surcharge", "revenue_monthly_total_amount",
+    "total_monthly_trips", "avg_monthly_passenger_count", "avg_monthly_trip_distance",
+]
 
 
 def zone_hourly_pickups_stream(spark: SparkSession, hvfhv_folder: str, sink: str, checkpoint: str,
