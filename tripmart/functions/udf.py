@@ -7,10 +7,16 @@ same answers.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so Python workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _one(base: object) -> str | None:
     if base is None or not isinstance(base, str):
