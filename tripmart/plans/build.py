@@ -11,10 +11,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart import schemas
 from tripmart.plans import core, staging
 from tripmart.plans.options import DEFAULT, Options
+from tripmart.sources import freshness
 from tripmart.sources.catalog import Warehouse, warehouse_for
-from tripmart.sources.tables import read_raw, read_zones
+from tripmart.sources.tables import read_raw, read_zones, table_path
+
+# Raw tables each stored model is built from.
+INPUTS = {
+    "fact_trips": ("green", "yellow", "zones"),
+    "fact_fhv_trips": ("fhv", "zones"),
+    "monthly_revenue": ("green", "yellow", "zones"),
+}
+
+
+def _inputs_fingerprint(spark: SparkSession, source_dir: str, name: str, opts: Options) -> str:
+    paths = [table_path(source_dir, schemas.TABLES[t]) for t in INPUTS[name]]
+    return freshness.fingerprint(spark, paths) + repr(opts)
+
+
+def _mark_built(spark: SparkSession, wh: Warehouse, source_dir: str, name: str, opts: Options) -> None:
+    freshness.store(spark, wh.path(f"_fingerprints/{name}"), _inputs_fingerprint(spark, source_dir, name, opts))
+
+
+def _is_fresh(spark: SparkSession, wh: Warehouse, source_dir: str, name: str, opts: Options) -> bool:
+    saved = freshness.stored(spark, wh.path(f"_fingerprints/{name}"))
+    return (saved is not None and wh.exists(name)
+            and saved == _inputs_fingerprint(spark, source_dir, name, opts))
 
 
 def stg_green_trips(spark: SparkSession, source_dir: str, opts: Options = DEFAULT) -> DataFrame:
@@ -43,7 +67,9 @@ def fact_trips(spark: SparkSession, source_dir: str, opts: Options = DEFAULT,
                warehouse: Warehouse | None = None) -> DataFrame:
     """Write the trip fact as a table, rebuilt in full, and read it back."""
     wh = warehouse or warehouse_for(spark, source_dir)
-    return wh.save(fact_trips_frame(spark, source_dir, opts), "fact_trips")
+    out = wh.save(fact_trips_frame(spark, source_dir, opts), "fact_trips")
+    _mark_built(spark, wh, source_dir, "fact_trips", opts)
+    return out
 
 
 def fact_fhv_trips(spark: SparkSession, source_dir: str, opts: Options = DEFAULT,
@@ -51,7 +77,9 @@ def fact_fhv_trips(spark: SparkSession, source_dir: str, opts: Options = DEFAULT
     """Write the FHV trip fact as a table, rebuilt in full, and read it back."""
     wh = warehouse or warehouse_for(spark, source_dir)
     fact = core.fact_fhv_trips(stg_fhv_trips(spark, source_dir, opts), dim_zones(spark, source_dir), opts)
-    return wh.save(fact, "fact_fhv_trips")
+    out = wh.save(fact, "fact_fhv_trips")
+    _mark_built(spark, wh, source_dir, "fact_fhv_trips", opts)
+    return out
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str, opts: Options = DEFAULT,
@@ -59,4 +87,20 @@ def monthly_revenue(spark: SparkSession, source_dir: str, opts: Options = DEFAUL
     """Write the trip fact, then the revenue mart from the stored fact."""
     wh = warehouse or warehouse_for(spark, source_dir)
     fact = fact_trips(spark, source_dir, opts, wh)
-    return wh.save(core.monthly_revenue(fact), "monthly_revenue")
+    out = wh.save(core.monthly_revenue(fact), "monthly_revenue")
+    _mark_built(spark, wh, source_dir, "monthly_revenue", opts)
+    return out
+
+
+def current(spark: SparkSession, source_dir: str, name: str, opts: Options = DEFAULT) -> DataFrame:
+    """The stored model ``name``, rebuilt only if its inputs changed since it was written.
+
+    Reports read the warehouse this way: the fact and mart are built once
+    and queried many times, and a change to any input file triggers a full
+    rebuild on the next read.
+    """
+    wh = warehouse_for(spark, source_dir)
+    if _is_fresh(spark, wh, source_dir, name, opts):
+        return wh.table(name)
+    builders = {"fact_trips": fact_trips, "fact_fhv_trips": fact_fhv_trips, "monthly_revenue": monthly_revenue}
+    return builders[name](spark, source_dir, opts, wh)

@@ -58,23 +58,23 @@ def sample_trips_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- reports over the stored facts and mart ------------------------------------
 
 def fhv_monthly_zone_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.fhv_monthly_zone_trips(build.fact_fhv_trips(spark, source_dir))
+    return marts.fhv_monthly_zone_trips(build.current(spark, source_dir, "fact_fhv_trips"))
 
 
 def borough_flows_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.borough_flows_monthly(build.fact_trips(spark, source_dir))
+    return marts.borough_flows_monthly(build.current(spark, source_dir, "fact_trips"))
 
 
 def payment_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.payment_mix_monthly(build.fact_trips(spark, source_dir))
+    return marts.payment_mix_monthly(build.current(spark, source_dir, "fact_trips"))
 
 
 def top_revenue_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.top_revenue_zones(build.monthly_revenue(spark, source_dir))
+    return marts.top_revenue_zones(build.current(spark, source_dir, "monthly_revenue"))
 
 
 def revenue_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.revenue_month_over_month(build.monthly_revenue(spark, source_dir))
+    return marts.revenue_month_over_month(build.current(spark, source_dir, "monthly_revenue"))
 
 
 def repeated_zone_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the six declared checks; raises if the error-severity check fails."""
-    revenue = build.monthly_revenue(spark, source_dir)
+    revenue = build.current(spark, source_dir, "monthly_revenue")
     report = quality.quality_report(build.stg_green_trips(spark, source_dir), build.dim_zones(spark, source_dir),
                                     revenue)
     return enforce(report, spark)

@@ -73,7 +73,7 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
 
 def warehouse_for(spark: SparkSession, source_dir: str, purpose: str = "build") -> Warehouse:
