@@ -19,9 +19,13 @@ from pyspark.sql import types as T
 
 from tripmart import schemas
 from tripmart.functions.text import clean_field, is_unreadable, parse_field
+from tripmart.sources.sizing import input_bytes
 
 CSV_SERVICES = {"green": schemas.GREEN_SOURCE, "yellow": schemas.YELLOW_SOURCE}
 FILES_PER_MONTH = 32
+# Sizing of output files when the count is left to the data.
+FILE_TARGET_BYTES = 256 * 1024 * 1024
+GZIP_EXPANSION = 4   # text bytes per gzip byte, roughly, for trip CSV files
 # Output layout of converted months: one folder per service, year and month.
 PARQUET_LAYOUT = "{root}/pq/{service}/{year}/{month}"
 # Service and month folders in a raw CSV path: .../{service}/{YYYY}/{MM}/file
@@ -60,23 +64,32 @@ def parquet_folder(lake_root: str, service: str, month: str) -> str:
     return PARQUET_LAYOUT.format(root=lake_root.rstrip("/"), service=service, year=year, month=mm)
 
 
+def files_for(spark: SparkSession, folder: str, target_bytes: int = FILE_TARGET_BYTES) -> int:
+    """Output files for a folder of gzip CSV: about one per ``target_bytes`` of input."""
+    return max(1, -(-input_bytes(spark, [folder]) * GZIP_EXPANSION // target_bytes))
+
+
 def csv_to_parquet(spark: SparkSession, raw_root: str, lake_root: str, months: Iterable[tuple[str, str]],
-                   num_files: int = FILES_PER_MONTH, parallel: int = 8) -> list[str]:
+                   num_files: int | None = FILES_PER_MONTH, parallel: int = 8) -> list[str]:
     """Convert each (service, 'YYYY-MM') month folder to typed Parquet.
 
     Each month is its own distributed job (read, type, round-robin into
     ``num_files`` partitions, overwrite the month folder), and up to
     ``parallel`` months run at once so small months share the cluster.
     Gzip files cannot be split, so the repartition also spreads a month's
-    rows over ``num_files`` tasks for the write. Returns the written folders.
+    rows over ``num_files`` tasks for the write. ``num_files=None`` sizes
+    each month from its bytes (see ``files_for``) for months too large for a
+    fixed count. Returns the written folders.
     """
     jobs = sorted(set(months))
 
     def convert(job: tuple[str, str]) -> str:
         service, month = job
         out = parquet_folder(lake_root, service, month)
-        df = read_month_csv(spark, month_folder(raw_root, service, month), service)
-        df.repartition(num_files).write.mode("overwrite").parquet(out)
+        folder = month_folder(raw_root, service, month)
+        df = read_month_csv(spark, folder, service)
+        n = num_files if num_files else files_for(spark, folder)
+        df.repartition(n).write.mode("overwrite").parquet(out)
         return out
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
