@@ -16,7 +16,10 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 TARGET_BYTES = 256 * 1024 * 1024
-MAX_PARTITIONS = 200_000
+# Every map task writes a block for every reduce partition, so the start is
+# capped: 100 TB of input then gives partitions of about 2 GB, which sort
+# with spilling, instead of billions of tiny shuffle blocks.
+MAX_PARTITIONS = 50_000
 _KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
