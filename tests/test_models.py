@@ -179,3 +179,14 @@ def test_hvfhv_license_filter_is_exact(spark):
                           [("pickup_datetime", "timestamp_ntz"), ("dropoff_datetime", "timestamp_ntz"),
                            ("PULocationID", "int"), ("DOLocationID", "int")]])
     assert hvfhv.trips_for_license(df).count() == 1
+
+
+def test_broadcast_check_follows_the_data(spark, tmp_path):
+    from tripmart.operators import checked_broadcast
+    path = str(tmp_path / "dim")
+    spark.range(5).write.parquet(path)
+    small = checked_broadcast(spark.read.parquet(path), max_rows=10)
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    spark.range(50).write.mode("overwrite").parquet(path)
+    large = checked_broadcast(spark.read.parquet(path), max_rows=10)
+    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()

@@ -12,16 +12,33 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
+def _size_check_key(df: DataFrame, max_rows: int) -> tuple | None:
+    """Plan, exact input files and bound; None for frames not read from files."""
+    files = tuple(sorted(df.inputFiles()))
+    if not files:
+        return None
+    return (df.semanticHash(), files, max_rows)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds ``max_rows`` or fewer.
 
-    The check is a count of the (small) dimension, run once when the plan is
-    built. Beyond the bound the side is returned unmarked, so Spark plans a
-    shuffle join (or broadcasts at run time under AQE if it turns out small).
+    The check is a count of the (small) dimension, run when the plan is
+    built. Its answer is remembered for the same plan over the same input
+    files (a rewritten table has new file names, so it is checked again).
+    Beyond the bound the side is returned unmarked, so Spark plans a shuffle
+    join (or broadcasts at run time under AQE if it turns out small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = _size_check_key(df, max_rows)
+    small = _SIZE_CHECKS.get(key) if key is not None else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def drop_null_keys(df: DataFrame, *keys: str) -> DataFrame:
