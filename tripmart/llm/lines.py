@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from tripmart.llm import tables
+from tripmart.llm.batches import portions
 
 #: Lines in at least so many documents are removed.
 MIN_DOCUMENTS = 10
@@ -95,8 +96,8 @@ def filled(digests: list[bytes]) -> CuckooFilter:
 
 @F.arrow_udf(ArrayType(BinaryType()))
 def distinct_keys(texts: pa.Array) -> pa.Array:
-    return pa.array((list({line_key(line) for line in (text or "").split("\n")} - {None}) for text in texts.to_pylist()),
-                    pa.list_(pa.binary()))
+    return pa.array((list({line_key(line) for line in (text or "").split("\n")} - {None})
+                     for part in portions(texts) for text in part.to_pylist()), pa.list_(pa.binary()))
 
 
 def document_counts(docs: DataFrame) -> DataFrame:
@@ -199,15 +200,20 @@ class LineIndex:
 
         @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
         def drop(texts: pa.Array, keys: pa.Array) -> pa.Array:
-            out = []
-            for text, gone in zip(texts.to_pylist(), keys.to_pylist()):
-                lines = (text or "").split("\n")
-                gone = set(gone or ())
-                left = [line for line in lines if line_key(line) not in gone] if gone else lines
-                out.append(("\n".join(left), len(lines), len(lines) - len(left)))
-            return pa.StructArray.from_arrays([pa.array([row[0] for row in out], pa.string()),
-                                               pa.array([row[1] for row in out], pa.int64()),
-                                               pa.array([row[2] for row in out], pa.int64())], ["text", "n_lines", "n_dropped"])
+            out, at = [], 0
+            for part in portions(texts):
+                left, sizes, dropped = [], [], []
+                for text, gone in zip(part.to_pylist(), keys.slice(at, len(part)).to_pylist()):
+                    lines = (text or "").split("\n")
+                    gone = set(gone or ())
+                    stay = [line for line in lines if line_key(line) not in gone] if gone else lines
+                    left.append("\n".join(stay))
+                    sizes.append(len(lines))
+                    dropped.append(len(lines) - len(stay))
+                at += len(part)
+                out.append(pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(sizes, pa.int64()),
+                                                       pa.array(dropped, pa.int64())], ["text", "n_lines", "n_dropped"]))
+            return pa.concat_arrays(out)
 
         return (docs.join(dropped, "doc_id", "left").withColumn("__kept", drop("text", "__dropped"))
                 .withColumns({name: F.col(f"__kept.{name}") for name in ("text", "n_lines", "n_dropped")})

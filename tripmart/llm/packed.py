@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -30,7 +31,9 @@ MAGIC = b"PACKIDS1"
 #: Bytes of text that go into one shard, about.
 SHARD_TEXT_BYTES = 48_000_000
 #: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
+#: Closing punctuation.
+TAIL = ".,;:!?*$%&#|"
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -100,33 +103,33 @@ class WordTokens:
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
-    def bytes_of(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.id_type).tobytes()
-
-    def part(self, text: str) -> bytes:
-        found = self.parts.get(text)
-        if found is None:
-            found = self.parts[text] = self.bytes_of([token.id for token in self.tokenizer.model.tokenize(text)])
-        return found
-
     def learn(self, words: list[str]) -> None:
+        """Closing punctuation is a token of its own, so a word is looked up as stem and tail."""
         normal = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
-        ends = list(accumulate(len(word) + 1 for word in normal))
-        coded, at = [[] for _ in words], 0
-        for text, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(normal)):
+        stems = [word.rstrip(TAIL) for word in normal]
+        stems = [stem if stem[-1:].isalnum() else word for stem, word in zip(stems, normal)]
+        tails = [word[len(stem):] for word, stem in zip(normal, stems)]
+        new = list(set(stems).union(tails).difference(self.parts))
+        coded, ends, at = [b""] * len(new), list(accumulate(len(part) + 1 for part in new)), 0
+        tokenize = self.tokenizer.model.tokenize
+        for text, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(new)):
             while start >= ends[at]:
                 at += 1
-            coded[at].append(self.part(text))
-        self.words.update(zip(words, map(b"".join, coded)))
+            coded[at] += array(self.id_type, [token.id for token in tokenize(text)]).tobytes()
+        self.parts.update(zip(new, coded))
+        find = self.parts.__getitem__
+        self.words.update((word, find(stem) + find(tail)) for word, stem, tail in zip(words, stems, tails))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.parts = {}, {}
+            self.words = {}
+        if len(self.parts) > REMEMBERED_WORDS:
+            self.parts = {}
         new = set().union(*split).difference(self.words)
         marked = {word for word in new if len(word.split()) != 1 or any(token in word for token in self.added)}
         for word in marked:
-            self.words[word] = self.bytes_of(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            self.words[word] = array(self.id_type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self.learn(list(new - marked))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
@@ -143,6 +146,8 @@ def check_drops_white_space(definition: str) -> None:
         parts = [tokenizer.encode(part, add_special_tokens=False).ids for part in (left, right)]
         if any(tokenizer.encode(left + gap + right, add_special_tokens=False).ids != sum(parts, []) for gap in " \n"):
             raise ValueError("this tokenizer keeps white space; its texts can't be encoded word by word")
+    if [text for text, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a" + TAIL)] != ["a", TAIL]:
+        raise ValueError("this tokenizer doesn't cut words off from closing punctuation")
 
 
 def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
@@ -158,8 +163,8 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     check_drops_white_space(definition)
     vocabulary = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1)
     bits = max(1, (vocabulary - 1).bit_length())
-    id_type = "<u2" if bits <= 16 else "<u4"
-    end = np.array([end_id], id_type).tobytes()
+    id_type = "H" if bits <= 16 else "I"
+    end = array(id_type, [end_id]).tobytes()
     docs = docs.select(F.coalesce("doc_id", F.lit(-1 << 63)).cast("long").alias("doc_id"), "text")
 
     @F.arrow_udf("binary")

@@ -8,6 +8,7 @@ the records of each transaction together into one nested row.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -82,12 +83,12 @@ def write_archive(pages: DataFrame, path: str) -> None:
                                    ("Content-Type", F.lit("application/warc-fields"))],
                       F.concat(F.lit("page-id: "), F.coalesce(page.cast("string"), F.lit("none")), F.lit("\r\n")))
     (pages.select(F.concat(request, F.lit("\n"), response, F.lit("\n"), metadata))
-     .write.option("maxRecordsPerFile", PAGES_PER_FILE).text(path))
+     .write.option("maxRecordsPerFile", PAGES_PER_FILE).text(path, compression="gzip"))
 
 
 def parse_records(content: memoryview, with_content: bool) -> Iterator[tuple]:
-    """Records of an uncompressed archive, in file order."""
-    data, at = bytes(content), 0
+    """Records of a gzip-compressed archive, in file order."""
+    data, at = gzip.decompress(content), 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
         version, *lines = data[at:end].decode().split("\r\n")
