@@ -50,7 +50,10 @@ def drop_null_keys(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] | None = None) -> DataFrame:
-    """Keep one row per key: the first row by ``order_by`` (ascending, NULLs last).
+    """Keep one row per key: the first row by ``order_by``.
+
+    Column names order ascending with NULLs last; column expressions order as
+    they say themselves, e.g. ``F.col("batch").desc()``.
 
     Written as ``row_number() ... = 1`` so Spark plans a partial
     ``WindowGroupLimit`` before the shuffle: each map task already keeps one
@@ -61,7 +64,7 @@ def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
     """
     if order_by is None:
         order_by = [c for c in df.columns if c not in keys]
-    order = [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in order_by]
+    order = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
     if not order:
         order = [F.lit(1)]
     w = Window.partitionBy(*keys).orderBy(*order)
