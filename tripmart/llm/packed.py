@@ -31,7 +31,7 @@ MAGIC = b"PACKIDS1"
 #: Bytes of text that go into one shard, about.
 SHARD_TEXT_BYTES = 48_000_000
 #: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 #: Closing punctuation.
 TAIL = ".,;:!?*$%&#|"
 

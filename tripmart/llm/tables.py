@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.sources.catalog import shared_dir
 
 
+#: Texts are long, so Python workers get them in smaller batches than Spark's usual 64 MB, unless the session says otherwise.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One table of a source folder, e.g. ``read(spark, "/data/corpus", "documents")``."""
     ship_package(spark)
+    if spark.conf.get(BATCH_BYTES, None) in (None, "67108864b"):
+        spark.conf.set(BATCH_BYTES, "8m")
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
