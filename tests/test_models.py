@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import duck
 from tripmart import schemas
 from tripmart.operators.quality import CheckFailed, enforce
+from tripmart.operators.transforms import dedupe
 from tripmart.plans import core, estimates, hvfhv, jobs, quality, staging
 from tripmart.plans.options import Options
 
@@ -190,3 +191,9 @@ def test_broadcast_check_follows_the_data(spark, tmp_path):
     spark.range(50).write.mode("overwrite").parquet(path)
     large = checked_broadcast(spark.read.parquet(path), max_rows=10)
     assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_dedupe_keeps_the_order_it_is_given(spark):
+    rows = spark.createDataFrame([(1, 1), (1, 3), (1, 2)], "key int, batch int")
+    assert dedupe(rows, ["key"], [F.col("batch").desc()]).first().batch == 3
+    assert dedupe(rows, ["key"], ["batch"]).first().batch == 1
