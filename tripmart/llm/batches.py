@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def portions(texts: pa.Array, size: int = 4_000_000) -> Iterator[pa.Array]:
+def portions(texts: pa.Array, size: int = 1_000_000) -> Iterator[pa.Array]:
     """Consecutive slices of ``texts`` of about ``size`` bytes; a longer text stands alone."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends, start = np.cumsum(lengths), 0

@@ -28,7 +28,7 @@ from tripmart.llm.batches import portions
 
 SPACE = "▁"
 #: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 #: How far below the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
 

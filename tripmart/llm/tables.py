@@ -20,7 +20,7 @@ def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One table of a source folder, e.g. ``read(spark, "/data/corpus", "documents")``."""
     ship_package(spark)
     if spark.conf.get(BATCH_BYTES, None) in (None, "67108864b"):
-        spark.conf.set(BATCH_BYTES, "8m")
+        spark.conf.set(BATCH_BYTES, "2m")
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
