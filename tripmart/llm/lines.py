@@ -13,7 +13,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
@@ -44,10 +44,11 @@ class CuckooFilter:
 
     def __init__(self, capacity: int = 0, table: np.ndarray | None = None):
         buckets = 1 << max(4, int(capacity / self.SLOTS / 0.8).bit_length())
-        self.table = np.zeros((buckets, self.SLOTS), np.uint16) if table is None else table.copy()
+        self.table = np.zeros((buckets, self.SLOTS), np.uint16) if table is None else table
 
     @classmethod
-    def from_bytes(cls, content: bytes) -> CuckooFilter:
+    def from_bytes(cls, content: bytes | bytearray) -> CuckooFilter:
+        """A filter over ``content`` itself, which must be a ``bytearray`` for keys to be added or deleted."""
         return cls(table=np.frombuffer(content, np.uint16).reshape(-1, cls.SLOTS))
 
     def places(self, digests: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,10 +95,22 @@ def filled(digests: list[bytes]) -> CuckooFilter:
     return built
 
 
+def keys_of(text: str | None) -> list[bytes]:
+    return list({line_key(line) for line in (text or "").split("\n")} - {None})
+
+
 @F.arrow_udf(ArrayType(BinaryType()))
 def distinct_keys(texts: pa.Array) -> pa.Array:
-    return pa.array((list({line_key(line) for line in (text or "").split("\n")} - {None})
-                     for part in portions(texts) for text in part.to_pylist()), pa.list_(pa.binary()))
+    return pa.array((keys_of(text) for part in portions(texts) for text in part.to_pylist()), pa.list_(pa.binary()))
+
+
+def shard_of(key: str, shards: int) -> Column:
+    """A key's shard, from its fifth to eighth byte; ``shard_numbers`` is the same in numpy."""
+    return F.pmod(F.conv(F.hex(F.substring(key, 5, 4)), 16, 10).cast("long"), F.lit(shards)).cast("int")
+
+
+def shard_numbers(keys: list[bytes], shards: int) -> np.ndarray:
+    return np.frombuffer(b"".join(keys), ">u4").reshape(-1, 4)[:, 1] % shards
 
 
 def document_counts(docs: DataFrame) -> DataFrame:
@@ -143,8 +156,7 @@ class LineIndex:
 
     def _write_filters(self, keys: DataFrame, shards: int, old: DataFrame | None) -> None:
         """Insert and delete what changed; shards that are new or overfull are built from the table."""
-        shard = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int").alias("shard")
-        keys = keys.select(shard, "key", "now", "earlier")
+        keys = keys.select(shard_of("key", shards).alias("shard"), "key", "now", "earlier")
         empty = self.spark.createDataFrame([], "shard int, filter binary")
 
         def update(rows: pa.Table, filters: pa.Table) -> pa.Table:
@@ -153,7 +165,7 @@ class LineIndex:
             number = (rows if rows.num_rows else filters)["shard"][0].as_py()
             built = None
             if content:
-                built = CuckooFilter.from_bytes(content)
+                built = CuckooFilter.from_bytes(bytearray(content))
                 built.delete([key for key, a, b in zip(digests, now, earlier) if b and not a])
                 if not built.insert([key for key, a, b in zip(digests, now, earlier) if a and not b]):
                     built = None
@@ -165,28 +177,28 @@ class LineIndex:
 
     def possible_keys(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``key`` of lines that the filters hold."""
-        keys = docs.select("doc_id", distinct_keys("text").alias("keys"))
-        size = self.table("filters").agg(F.sum(F.octet_length("filter"))).first()[0] or 0
+        size, shards = self.table("filters").agg(F.sum(F.octet_length("filter"))).first()[0] or 0, self.shards
+        look_up = distinct_keys
         if size <= BROADCAST_BYTES:
             filters = self.spark.sparkContext.broadcast({row.shard: row.filter for row in self.table("filters").collect()})
-            shard = F.transform("keys", lambda key: F.pmod(F.xxhash64(key), F.lit(self.shards)).cast("int"))
 
             @F.arrow_udf("array<binary>")
-            def held(keys: pa.Array, shards: pa.Array) -> pa.Array:
-                flat, at = keys.flatten().to_pylist(), shards.flatten().to_numpy(zero_copy_only=False)
-                found = np.zeros(len(flat), bool)
-                for number in np.unique(at):
-                    rows = np.flatnonzero(at == number)
-                    if number in filters.value:
-                        found[rows] = CuckooFilter.from_bytes(filters.value[number]).contains([flat[i] for i in rows])
-                out, start = [], 0
-                for size in (len(row) for row in keys):
-                    out.append([flat[i] for i in range(start, start + size) if found[i]])
-                    start += size
+            def look_up(texts: pa.Array) -> pa.Array:
+                out = []
+                for part in portions(texts):
+                    keys = [keys_of(text) for text in part.to_pylist()]
+                    flat = [key for row in keys for key in row]
+                    at, found = shard_numbers(flat, shards), np.zeros(len(flat), bool)
+                    for number in np.unique(at).tolist():
+                        if number in filters.value:
+                            rows = np.flatnonzero(at == number)
+                            held = CuckooFilter.from_bytes(filters.value[number])
+                            found[rows] = held.contains([flat[i] for i in rows])
+                    marks = iter(found.tolist())
+                    out.extend([key for key in row if next(marks)] for row in keys)
                 return pa.array(out, pa.list_(pa.binary()))
 
-            keys = keys.select("doc_id", held("keys", shard).alias("keys"))
-        return keys.select("doc_id", F.explode("keys").alias("key"))
+        return docs.select("doc_id", F.explode(look_up("text")).alias("key"))
 
     def kept(self, docs: DataFrame) -> DataFrame:
         """``docs`` without frequent lines: new ``text``, and ``n_lines`` and ``n_dropped`` added.

@@ -37,32 +37,34 @@ class Automaton:
     """Aho-Corasick automaton over byte strings, in arrays so that many texts move through it together."""
 
     def __init__(self, pieces: list[tuple[bytes, int, float]]):
-        children: list[dict[int, int]] = [{}]
+        steps: dict[int, int] = {}
         ends = {}
         for piece, number, score in pieces:
             state = 0
             for byte in piece:
-                if byte not in children[state]:
-                    children[state][byte] = len(children)
-                    children.append({})
-                state = children[state][byte]
+                state = steps.setdefault(state << 8 | byte, len(steps) + 1)
             ends[state] = (len(piece), number, score)
-        n = len(children)
-        self.next = np.zeros((n, 256), np.int32)
+        n = len(steps) + 1
+        self.next = np.zeros((n, 256), np.min_scalar_type(n))
         self.length, self.number = np.zeros(n, np.int32), np.zeros(n, np.int32)
         self.score, self.link = np.zeros(n), np.zeros(n, np.int32)
         for state, (length, number, score) in ends.items():
             self.length[state], self.number[state], self.score[state] = length, number, score
-        fail, queue = np.zeros(n, np.int32), [0]
-        for state in queue:
-            back = fail[state]
-            self.link[state] = back if self.length[back] else self.link[back]
-            if state:
-                self.next[state] = self.next[back]
-            for byte, child in children[state].items():
-                fail[child] = self.next[back, byte] if state else 0
-                self.next[state, byte] = child
-                queue.append(child)
+        keys = np.fromiter(steps, np.int64, n - 1)
+        parents, letters = keys >> 8, keys & 255
+        depth = [0]
+        for parent in parents.tolist():
+            depth.append(depth[parent] + 1)
+        depth, fail = np.array(depth), np.zeros(n, np.int64)
+        for level in range(depth.max() + 1):
+            states, below = np.flatnonzero(depth == level), np.flatnonzero(depth == level + 1)
+            back = fail[states]
+            self.link[states] = np.where(self.length[back] > 0, back, self.link[back])
+            above, letter = parents[below - 1], letters[below - 1]
+            if level:
+                self.next[states] = self.next[back]
+                fail[below] = self.next[fail[above], letter]
+            self.next[above, letter] = below
 
     def segment(self, texts: list[bytes]) -> list[bytes]:
         """Numbers (32 bits each) of each text's best-scoring pieces; all texts take one step a byte, together."""
