@@ -13,12 +13,14 @@ therefore:
    mart partitioned by pickup month (dynamic partition overwrite).
 
 Survivors are chosen by a fixed column order, so the result equals a full
-rebuild. Every step overwrites what it writes, so running the refresh again
-after a stop gives the same tables.
+rebuild. Affected keys are added to those that earlier runs of the same
+delivery found, so a run after a stop still knows the trips whose rows the
+stopped one had already replaced.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable
@@ -31,7 +33,7 @@ from tripmart.operators import checked_broadcast
 from tripmart.plans import core, staging
 from tripmart.plans.options import DEFAULT, Options
 from tripmart.sources.catalog import Warehouse
-from tripmart.sources.lake import RawTable, conform_month, replace_months
+from tripmart.sources.lake import RawTable, conform_month, overwrite_partitions, replace_months
 
 MONTH = "pickup_month"
 KEY_BROADCAST_MAX_ROWS = 5_000_000
@@ -43,11 +45,8 @@ def _month_of(ts: str) -> F.Column:
     return F.substring(F.col(ts).cast("string"), 1, 7)
 
 
-def _write_partitioned(df: DataFrame, path: str, mode_dynamic: bool) -> None:
-    writer = df.write.mode("overwrite").partitionBy(MONTH)
-    if mode_dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def _write_partitioned(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(path)
 
 
 def _fact_path(warehouse: Warehouse) -> str:
@@ -75,8 +74,8 @@ def build_from_raw(spark: SparkSession, green: RawTable, yellow: RawTable, zones
     """Full build of the month-partitioned fact and mart; returns the mart."""
     fact = core.fact_trips(staging.stg_green(green.read(spark), opts), staging.stg_yellow(yellow.read(spark), opts),
                            core.dim_zones(zones), opts).withColumn(MONTH, _month_of("pickup_datetime"))
-    _write_partitioned(fact, _fact_path(warehouse), mode_dynamic=False)
-    _write_partitioned(_mart(read_fact(spark, warehouse)), _mart_path(warehouse), mode_dynamic=False)
+    _write_partitioned(fact, _fact_path(warehouse))
+    _write_partitioned(_mart(read_fact(spark, warehouse)), _mart_path(warehouse))
     return read_mart(spark, warehouse)
 
 
@@ -85,6 +84,8 @@ def refresh_changed_months(spark: SparkSession, tables: dict[str, RawTable],
                            warehouse: Warehouse, opts: Options = DEFAULT) -> DataFrame:
     """Replace each (service, month, path) in its raw table and refresh what it touches."""
     stash = f"{warehouse.root}/_refresh/{uuid.uuid4().hex[:12]}"
+    redelivered = sorted(redelivered)
+    delivery = f"{warehouse.root}/_refresh/keys_{hashlib.sha256(repr(redelivered).encode()).hexdigest()[:16]}"
     by_service: dict[str, list[tuple[str, str]]] = defaultdict(list)
     for service, month, path in redelivered:
         by_service[service].append((month, path))
@@ -101,11 +102,11 @@ def refresh_changed_months(spark: SparkSession, tables: dict[str, RawTable],
             new = new.unionByName(part)
         old_keys = table.read(spark).where(F.col("source_month").isin(months)).select(vendor, pickup)
         keys = (old_keys.unionByName(new.select(vendor, pickup)).where(F.col(vendor).isNotNull()).distinct())
-        keys.write.mode("overwrite").parquet(f"{stash}/keys_{service}")
+        keys.write.mode("append").parquet(f"{delivery}/{service}")
         new.write.mode("overwrite").parquet(f"{stash}/new_{service}")
         keyed.append(service)
     for service in keyed:
-        replace_months(tables[service], spark.read.parquet(f"{stash}/new_{service}"))
+        replace_months(tables[service], spark.read.parquet(f"{stash}/new_{service}"), [m for m, _ in by_service[service]])
 
     # 2. re-stage the affected keys over all months
     staged = {}
@@ -114,7 +115,7 @@ def refresh_changed_months(spark: SparkSession, tables: dict[str, RawTable],
         vendor, pickup = schemas.SERVICES[service].key
         raw = tables[service].read(spark)
         if service in keyed:
-            keys = spark.read.parquet(f"{stash}/keys_{service}")
+            keys = spark.read.parquet(f"{delivery}/{service}").distinct()
             raw = raw.join(checked_broadcast(keys, KEY_BROADCAST_MAX_ROWS), [vendor, pickup], "left_semi")
             affected.append(keys.select(F.lit(LABELS[service]).alias("service_type"),
                                         F.col(vendor).alias("vendorid"), F.col(pickup).alias("pickup_datetime")))
@@ -141,9 +142,9 @@ def refresh_changed_months(spark: SparkSession, tables: dict[str, RawTable],
         kept = old_fact.where(F.col(MONTH).isin(touched)).join(keys_all, key_cols, "left_anti")
         months_fact = kept.unionByName(changed.select(*kept.columns))
         months_fact.write.mode("overwrite").parquet(f"{stash}/fact_months")
-        _write_partitioned(spark.read.parquet(f"{stash}/fact_months"), _fact_path(warehouse), mode_dynamic=True)
+        overwrite_partitions(spark.read.parquet(f"{stash}/fact_months"), _fact_path(warehouse), MONTH, touched)
         mart_months = _mart(read_fact(spark, warehouse).where(F.col(MONTH).isin(touched)))
-        _write_partitioned(mart_months, _mart_path(warehouse), mode_dynamic=True)
+        overwrite_partitions(mart_months, _mart_path(warehouse), MONTH, touched)
     return read_mart(spark, warehouse)
 
 

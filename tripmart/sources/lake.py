@@ -112,14 +112,23 @@ def conform_month(spark: SparkSession, path: str, month: str, schema: T.StructTy
     return conform(df, body).withColumn("source_month", F.lit(month))
 
 
-def replace_months(table: RawTable, data: DataFrame) -> None:
-    """Overwrite exactly the source_month partitions present in ``data``.
+def overwrite_partitions(data: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
+    """Replace the partitions ``values`` of the table at ``path`` by the rows of ``data``.
 
     Dynamic partition overwrite: Spark stages the new files and swaps each
-    month's folder at job commit, so a failed run leaves the table as it was.
+    partition's folder at job commit, so a failed run leaves the table as it
+    was. It leaves partitions alone that ``data`` has no rows for; those among
+    ``values`` are overwritten with an empty file each.
     """
-    (data.select(*table.schema.names).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("source_month").parquet(table.path))
+    (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    filled = {row[0] for row in data.select(column).distinct().collect()}
+    for value in sorted(set(values) - filled):
+        data.drop(column).where(F.lit(False)).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def replace_months(table: RawTable, data: DataFrame, months: Iterable[str]) -> None:
+    """Make ``data`` all that the table holds of these ``months``, also where it has no rows."""
+    overwrite_partitions(data.select(*table.schema.names), table.path, "source_month", months)
 
 
 def load_month(spark: SparkSession, table: RawTable, path: str, month: str) -> DataFrame:
@@ -129,7 +138,7 @@ def load_month(spark: SparkSession, table: RawTable, path: str, month: str) -> D
     holds adds nothing. Returns the table after the load.
     """
     if month not in table.months(spark, [month]):
-        replace_months(table, conform_month(spark, path, month, table.schema))
+        replace_months(table, conform_month(spark, path, month, table.schema), [month])
     return table.read(spark)
 
 
@@ -147,5 +156,5 @@ def backfill(spark: SparkSession, table: RawTable, files: Iterable[tuple[str, st
         data = parts[0]
         for part in parts[1:]:
             data = data.unionByName(part)
-        replace_months(table, data)
+        replace_months(table, data, [m for m, _ in chosen])
     return table.read(spark)

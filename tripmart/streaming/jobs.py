@@ -51,17 +51,18 @@ def ingest_files(spark: SparkSession, landing: str, table: RawTable, checkpoint:
 
     def load(batch: DataFrame, batch_id: int) -> None:
         paths = sorted(r.path for r in batch.collect())
-        parts = []
+        parts, months = [], []
         for p in paths:
             m = MONTH_IN_NAME.search(p)
             if not m:
                 raise ValueError(f"no month in landed file name {p}")
+            months.append(m.group(1))
             parts.append(conform_month(spark, p, m.group(1), table.schema))
         if parts:
             data = parts[0]
             for part in parts[1:]:
                 data = data.unionByName(part)
-            replace_months(table, data)
+            replace_months(table, data, months)
 
     (arrivals.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
