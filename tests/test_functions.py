@@ -71,3 +71,10 @@ def test_sql_functions(spark):
     register_functions(spark)
     row = spark.sql("SELECT payment_type_description('2'), shared_ride_description('1.0'), payment_code(NULL)").first()
     assert tuple(row) == ("Cash", "Shared", 0)
+
+
+def test_whole_numbers_are_read_strictly(spark):
+    texts = ["7", "-7", "+7", "7.0", "7.5", "1e3", "1.0000000001", "7.", "x", "99999999999999999999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in rows.select(parse_field(F.col("t"), T.LongType())).collect()]
+    assert got == [7, -7, 7, 7, None, None, None, None, None, None]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from tripmart.plans import jobs
+from tripmart.plans.learning import zone_demand_forecast
 from tripmart.sources.tables import read_raw
 
 
@@ -47,3 +48,21 @@ def test_zone_demand_forecast(spark, mid_dir):
     base = np.array([counts.get((z, pd.Timestamp(t) - pd.Timedelta(hours=168)), 0)
                      for z, t in zip(f.PULocationID, f.hour_start)])
     assert np.mean(np.abs(f.actual_pickups - f.forecast)) <= np.mean(np.abs(f.actual_pickups - base))
+
+
+def test_forecast_averages_every_earlier_hour(spark):
+    """Three Wednesdays and one clock error at 10 o'clock, over 47 Wednesdays; 02:30 on the night clocks change stays 2 o'clock."""
+    times = ["2021-01-06 10:10:00", "2021-06-02 10:59:59", "2021-11-24 10:00:00", "2015-01-07 10:00:00", "2021-03-14 02:30:00",
+             "2021-12-01 10:05:00"]
+    trips = (spark.createDataFrame([(5, t, "2021-01") for t in times], "PULocationID int, t string, source_month string")
+             .withColumn("pickup_datetime", F.col("t").cast("timestamp_ntz")))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {str(r.hour_start): (r.actual_pickups, r.forecast) for r in zone_demand_forecast(trips).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len(got) == 31 * 24
+    assert got["2021-12-01 10:00:00"] == (1, pytest.approx(4 / 47))
+    assert got["2021-12-05 02:00:00"] == (0, pytest.approx(1 / 48))
+    assert got["2021-12-05 03:00:00"] == (0, 0.0)

@@ -164,14 +164,19 @@ def test_heavy_hitters_are_exact(spark, small_dir):
     assert got == want
 
 
-def test_sample_bounds(spark, small_dir):
-    sample = estimates.sample_rows(spark.read.parquet(f"{small_dir}/yellow_trips.parquet").unionAll(
-        spark.read.parquet(f"{small_dir}/yellow_trips.parquet")), fraction=0.5, seed=7)
-    n = 2 * spark.read.parquet(f"{small_dir}/yellow_trips.parquet").count()
-    k = sample.count()
-    assert abs(k - 0.5 * n) <= 4 * math.sqrt(n * 0.25) + 1
-    assert sample.collect() == estimates.sample_rows(spark.read.parquet(f"{small_dir}/yellow_trips.parquet").unionAll(
-        spark.read.parquet(f"{small_dir}/yellow_trips.parquet")), fraction=0.5, seed=7).collect()
+def test_sample_is_the_same_however_files_are_split(spark, tmp_path):
+    spark.range(20_000).coalesce(1).write.option("parquet.block.size", 16_384).parquet(str(tmp_path / "rows"))
+    samples, key = [], "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        for size in ("128m", "20k"):
+            spark.conf.set(key, size)
+            sample = estimates.sample_rows(spark.read.parquet(str(tmp_path / "rows")), fraction=0.1, seed=7)
+            samples.append({r.id for r in sample.collect()})
+    finally:
+        spark.conf.set(key, before)
+    assert samples[0] == samples[1]
+    assert abs(len(samples[0]) - 2000) <= 4 * math.sqrt(20_000 * 0.1 * 0.9) + 1
 
 
 def test_hvfhv_license_filter_is_exact(spark):
@@ -182,17 +187,6 @@ def test_hvfhv_license_filter_is_exact(spark):
     assert hvfhv.trips_for_license(df).count() == 1
 
 
-def test_broadcast_check_follows_the_data(spark, tmp_path):
-    from tripmart.operators import checked_broadcast
-    path = str(tmp_path / "dim")
-    spark.range(5).write.parquet(path)
-    small = checked_broadcast(spark.read.parquet(path), max_rows=10)
-    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
-    spark.range(50).write.mode("overwrite").parquet(path)
-    large = checked_broadcast(spark.read.parquet(path), max_rows=10)
-    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
-
-
 def test_dedupe_keeps_the_order_it_is_given(spark):
     rows = spark.createDataFrame([(1, 1), (1, 3), (1, 2)], "key int, batch int")
     assert dedupe(rows, ["key"], [F.col("batch").desc()]).first().batch == 3

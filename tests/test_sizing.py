@@ -1,20 +1,4 @@
-"""Shuffle sizing follows the input's bytes and respects the session's own choice."""
-
-from tripmart.sources.sizing import input_bytes, size_shuffles
-
-KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-
-
-def test_sizing(spark, small_dir):
-    assert input_bytes(spark, [small_dir]) > 0
-    spark.conf.unset(KEY)
-    try:
-        assert size_shuffles(spark, [small_dir]) is None            # small input: default is enough
-        n = size_shuffles(spark, [small_dir], target_bytes=1024)
-        assert n is not None and n > 8 and spark.conf.get(KEY) == str(n)
-        assert size_shuffles(spark, [small_dir], target_bytes=512) is None   # already chosen
-    finally:
-        spark.conf.unset(KEY)
+"""Numbers of files follow the bytes of the input."""
 
 
 def test_files_for_month(spark, tmp_path):

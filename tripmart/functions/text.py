@@ -35,9 +35,7 @@ def parse_field(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return c
     if isinstance(data_type, (T.LongType, T.IntegerType)):
-        # a decimal read keeps '1.0' (a whole number) and rejects '1.5' below
-        d = c.try_cast(T.DecimalType(38, 9))
-        return F.when(d == F.floor(d), d.try_cast(data_type))
+        return F.when(c.rlike(INTEGER_PATTERN), F.substring_index(c, ".", 1).try_cast(data_type))
     if isinstance(data_type, T.DoubleType):
         return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast(T.DoubleType()))
     if isinstance(data_type, T.TimestampNTZType):

@@ -1,7 +1,6 @@
 """DataFrame building blocks: each takes and returns DataFrames."""
 
 from tripmart.operators.transforms import (
-    checked_broadcast,
     common_columns,
     dedupe,
     drop_null_keys,
@@ -27,7 +26,6 @@ __all__ = [
     "check_not_null",
     "check_relationship",
     "check_unique",
-    "checked_broadcast",
     "common_columns",
     "dedupe",
     "drop_null_keys",

@@ -7,39 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables broadcast to every task must stay below this many rows; a
-# larger side falls back to a shuffle join chosen by Spark.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def _size_check_key(df: DataFrame, max_rows: int) -> tuple | None:
-    """Plan, exact input files and bound; None for frames not read from files."""
-    files = tuple(sorted(df.inputFiles()))
-    if not files:
-        return None
-    return (df.semanticHash(), files, max_rows)
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds ``max_rows`` or fewer.
-
-    The check is a count of the (small) dimension, run when the plan is
-    built. Its answer is remembered for the same plan over the same input
-    files (a rewritten table has new file names, so it is checked again).
-    Beyond the bound the side is returned unmarked, so Spark plans a shuffle
-    join (or broadcasts at run time under AQE if it turns out small).
-    """
-    key = _size_check_key(df, max_rows)
-    small = _SIZE_CHECKS.get(key) if key is not None else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
 
 def drop_null_keys(df: DataFrame, *keys: str) -> DataFrame:
     """Drop rows whose key columns are NULL."""
@@ -76,20 +43,19 @@ def known_zones(zones: DataFrame, borough: str = "borough") -> DataFrame:
     return zones.where(F.col(borough) != F.lit("Unknown"))
 
 
-def with_zone(trips: DataFrame, zones: DataFrame, end: str, size_checked: bool = False) -> DataFrame:
+def with_zone(trips: DataFrame, zones: DataFrame, end: str) -> DataFrame:
     """Inner-join the zone dimension on ``{end}_locationid``.
 
     Adds ``{end}_borough`` and ``{end}_zone``; trips whose id is NULL or has no
-    matching zone drop out. ``zones`` has columns locationid, borough, zone;
-    it is broadcast after a size check (skipped when the caller already
-    checked and marked it), so the trips never shuffle for it.
+    matching zone drop out. ``zones`` has columns locationid, borough, zone.
+    Spark broadcasts it while it is within ``spark.sql.autoBroadcastJoinThreshold``,
+    so the trips don't shuffle for it.
     """
     side = zones.select(
         F.col("locationid").alias(f"__{end}_id"),
         F.col("borough").alias(f"{end}_borough"),
         F.col("zone").alias(f"{end}_zone"),
     )
-    side = side if size_checked else checked_broadcast(side)
     joined = trips.join(side, F.col(f"{end}_locationid") == F.col(f"__{end}_id"), "inner")
     return joined.drop(f"__{end}_id")
 

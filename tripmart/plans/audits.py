@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.operators import checked_broadcast
 
 TAXI_AUDITED = ("green", "yellow", "fhv")
 ALL_SERVICES = ("green", "yellow", "fhv", "hvfhv")
@@ -86,8 +85,7 @@ def zone_match_audit(raws: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
     then joined to the broadcast zone lookup, so the trips themselves never
     take part in a join.
     """
-    z = checked_broadcast(zones.select(F.col("LocationID").cast("long").alias("__zid"),
-                                       F.col("Borough").alias("__borough")))
+    z = zones.select(F.col("LocationID").cast("long").alias("__zid"), F.col("Borough").alias("__borough"))
     parts = []
     for name, raw in raws.items():
         pairs = raw.groupBy(F.col("PULocationID").cast("long").alias("pu"),

@@ -31,8 +31,9 @@ def _inputs_fingerprint(spark: SparkSession, source_dir: str, name: str, opts: O
     return freshness.fingerprint(spark, paths) + repr(opts)
 
 
-def _mark_built(spark: SparkSession, wh: Warehouse, source_dir: str, name: str, opts: Options) -> None:
-    freshness.store(spark, wh.path(f"_fingerprints/{name}"), _inputs_fingerprint(spark, source_dir, name, opts))
+def _mark_built(spark: SparkSession, wh: Warehouse, name: str, inputs: str) -> None:
+    """Note which ``inputs`` a model was built from: their fingerprint from before they were read."""
+    freshness.store(spark, wh.path(f"_fingerprints/{name}"), inputs)
 
 
 def _is_fresh(spark: SparkSession, wh: Warehouse, source_dir: str, name: str, opts: Options) -> bool:
@@ -67,8 +68,9 @@ def fact_trips(spark: SparkSession, source_dir: str, opts: Options = DEFAULT,
                warehouse: Warehouse | None = None) -> DataFrame:
     """Write the trip fact as a table, rebuilt in full, and read it back."""
     wh = warehouse or warehouse_for(spark, source_dir)
+    inputs = _inputs_fingerprint(spark, source_dir, "fact_trips", opts)
     out = wh.save(fact_trips_frame(spark, source_dir, opts), "fact_trips")
-    _mark_built(spark, wh, source_dir, "fact_trips", opts)
+    _mark_built(spark, wh, "fact_trips", inputs)
     return out
 
 
@@ -76,9 +78,10 @@ def fact_fhv_trips(spark: SparkSession, source_dir: str, opts: Options = DEFAULT
                    warehouse: Warehouse | None = None) -> DataFrame:
     """Write the FHV trip fact as a table, rebuilt in full, and read it back."""
     wh = warehouse or warehouse_for(spark, source_dir)
+    inputs = _inputs_fingerprint(spark, source_dir, "fact_fhv_trips", opts)
     fact = core.fact_fhv_trips(stg_fhv_trips(spark, source_dir, opts), dim_zones(spark, source_dir), opts)
     out = wh.save(fact, "fact_fhv_trips")
-    _mark_built(spark, wh, source_dir, "fact_fhv_trips", opts)
+    _mark_built(spark, wh, "fact_fhv_trips", inputs)
     return out
 
 
@@ -86,9 +89,10 @@ def monthly_revenue(spark: SparkSession, source_dir: str, opts: Options = DEFAUL
                     warehouse: Warehouse | None = None) -> DataFrame:
     """Write the trip fact, then the revenue mart from the stored fact."""
     wh = warehouse or warehouse_for(spark, source_dir)
+    inputs = _inputs_fingerprint(spark, source_dir, "monthly_revenue", opts)
     fact = fact_trips(spark, source_dir, opts, wh)
     out = wh.save(core.monthly_revenue(fact), "monthly_revenue")
-    _mark_built(spark, wh, source_dir, "monthly_revenue", opts)
+    _mark_built(spark, wh, "monthly_revenue", inputs)
     return out
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import green_service_zone, month_start
-from tripmart.operators import checked_broadcast, known_zones, limit_rows, tag_service, with_zone
+from tripmart.operators import known_zones, limit_rows, tag_service, with_zone
 from tripmart.plans.options import DEFAULT, Options
 from tripmart.plans.staging import STG_FHV_TRIPS_SQL, STG_GREEN_TRIPS_SQL, STG_YELLOW_TRIPS_SQL
 
@@ -52,8 +52,8 @@ def dim_zones(lookup: DataFrame) -> DataFrame:
 
 def _join_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Join known zones at both ends; the dimension's size is checked once."""
-    known = checked_broadcast(known_zones(zones).select("locationid", "borough", "zone"))
-    return with_zone(with_zone(trips, known, "pickup", size_checked=True), known, "dropoff", size_checked=True)
+    known = known_zones(zones)
+    return with_zone(with_zone(trips, known, "pickup"), known, "dropoff")
 
 
 def fact_trips(stg_green: DataFrame, stg_yellow: DataFrame, zones: DataFrame,

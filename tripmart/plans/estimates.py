@@ -7,26 +7,25 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 
-# Relative standard deviation of the distinct-count sketch. 0.004 gives 2^17
-# registers (about 100 KB per service and month), so even a month of a few
-# dozen keys stays within 5% of the exact count.
-DISTINCT_RSD = 0.004
+# Binary logarithm of the sketch's buckets: 2^14 of them keep the error under 1%;
+# a group of few keys is counted exactly.
+DISTINCT_LOG_BUCKETS = 14
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 
 
-def approx_distinct_trip_keys(raws: dict[str, DataFrame], rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per service and file month: rows and a HyperLogLog++ estimate of distinct keys.
+def approx_distinct_trip_keys(raws: dict[str, DataFrame], log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
+    """Per service and file month: rows and a HyperLogLog estimate of distinct keys.
 
     The sketch is merged across map tasks, so no key set is ever gathered.
     """
     parts = []
     for name, raw in raws.items():
         vendor, pickup = schemas.SERVICES[name].key
-        key = F.when(F.col(vendor).isNotNull(), F.struct(F.col(vendor), F.col(pickup)))
+        key = F.when(F.col(vendor).isNotNull(), F.xxhash64(vendor, pickup))
         parts.append(raw.groupBy("source_month").agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct(key, rsd).cast("double").alias("approx_distinct_keys"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(key, log_buckets)).cast("double").alias("approx_distinct_keys"),
         ).select(F.lit(name).alias("service"), "source_month", "rows", "approx_distinct_keys"))
     out = parts[0]
     for p in parts[1:]:
@@ -37,7 +36,9 @@ def approx_distinct_trip_keys(raws: dict[str, DataFrame], rsd: float = DISTINCT_
 def sample_rows(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (Bernoulli).
 
-    Sampling happens inside each scan task; nothing is shuffled or counted.
-    The same seed over the same files gives the same sample.
+    ``df`` must be read from Parquet files. A row's place (file and row number)
+    and the seed decide, so the same files give the same sample however Spark
+    splits them. Nothing is shuffled or counted.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"), F.lit(seed))
+    return df.where(F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))

@@ -8,7 +8,7 @@ therefore:
 1. collects the affected trip keys: those in the replaced months' old rows
    and in the new files (written aside before the raw table changes);
 2. re-stages only those keys, over all months of the raw tables (a semi join
-   with the key set, broadcast when its size is checked to be small);
+   with the key set);
 3. rewrites only the pickup months those keys touch, in a fact table and a
    mart partitioned by pickup month (dynamic partition overwrite).
 
@@ -29,14 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.operators import checked_broadcast
 from tripmart.plans import core, staging
 from tripmart.plans.options import DEFAULT, Options
 from tripmart.sources.catalog import Warehouse
 from tripmart.sources.lake import RawTable, conform_month, overwrite_partitions, replace_months
 
 MONTH = "pickup_month"
-KEY_BROADCAST_MAX_ROWS = 5_000_000
 STAGERS = {"green": staging.stg_green, "yellow": staging.stg_yellow}
 LABELS = {"green": "Green", "yellow": "Yellow"}
 
@@ -116,7 +114,7 @@ def refresh_changed_months(spark: SparkSession, tables: dict[str, RawTable],
         raw = tables[service].read(spark)
         if service in keyed:
             keys = spark.read.parquet(f"{delivery}/{service}").distinct()
-            raw = raw.join(checked_broadcast(keys, KEY_BROADCAST_MAX_ROWS), [vendor, pickup], "left_semi")
+            raw = raw.join(keys, [vendor, pickup], "left_semi")
             affected.append(keys.select(F.lit(LABELS[service]).alias("service_type"),
                                         F.col(vendor).alias("vendorid"), F.col(pickup).alias("pickup_datetime")))
         else:
@@ -131,7 +129,6 @@ def refresh_changed_months(spark: SparkSession, tables: dict[str, RawTable],
     keys_all = affected[0]
     for k in affected[1:]:
         keys_all = keys_all.unionByName(k)
-    keys_all = checked_broadcast(keys_all, KEY_BROADCAST_MAX_ROWS)
 
     # 3. pickup months the affected keys touch, before and after
     old_fact = read_fact(spark, warehouse)

@@ -179,8 +179,7 @@ def _sql_field(i: int) -> str:
 
 def _sql_parse(c: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.LongType):
-        d = f"TRY_CAST({c} AS DECIMAL(38,9))"
-        return f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END"
+        return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.0+)?') THEN TRY_CAST(split_part({c}, '.', 1) AS BIGINT) END"
     if isinstance(data_type, T.DoubleType):
         pattern = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
         return f"CASE WHEN regexp_full_match({c}, '{pattern}') THEN TRY_CAST({c} AS DOUBLE) END"

@@ -1,13 +1,4 @@
-"""Size shuffles from the bytes a job reads.
-
-Spark's default of 200 shuffle partitions suits a few gigabytes. Reading
-terabytes with it would put hundreds of gigabytes in each reduce task. With
-adaptive execution on, the number a shuffle starts from can be generous:
-Spark coalesces small partitions at run time, but never splits a large one
-outside of skew handling. ``size_shuffles`` raises that starting number so
-each partition holds about ``target_bytes`` of input, and only when the
-session has not chosen a starting number itself.
-"""
+"""How many bytes files hold."""
 
 from __future__ import annotations
 
@@ -15,13 +6,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-TARGET_BYTES = 256 * 1024 * 1024
-# Every map task writes a block for every reduce partition, so the start is
-# capped: 100 TB of input then gives partitions of about 2 GB, which sort
-# with spilling, instead of billions of tiny shuffle blocks.
-MAX_PARTITIONS = 50_000
-_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-
 
 def input_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
     """Total bytes under ``paths`` from the file system's metadata (no data read)."""
@@ -34,21 +18,3 @@ def input_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
         if fs.exists(path):
             total += fs.getContentSummary(path).getLength()
     return total
-
-
-def size_shuffles(spark: SparkSession, paths: Iterable[str], target_bytes: int = TARGET_BYTES) -> int | None:
-    """Start shuffles with about one partition per ``target_bytes`` of input.
-
-    Returns the number set, or None when the session already decides it
-    (its own setting, or adaptive execution turned off).
-    """
-    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
-        return None
-    if spark.conf.get(_KEY, None):
-        return None
-    current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    wanted = min(MAX_PARTITIONS, -(-input_bytes(spark, paths) // target_bytes))
-    if wanted <= current:
-        return None
-    spark.conf.set(_KEY, str(wanted))
-    return wanted

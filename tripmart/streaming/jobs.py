@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tripmart import schemas
 from tripmart.plans import core, staging
 from tripmart.plans.options import DEFAULT, Options
-from tripmart.sources.lake import RawTable, conform_month, replace_months
+from tripmart.sources.lake import RawTable, conform_month, overwrite_partitions, replace_months
 from tripmart.operators import dedupe
 from tripmart.streaming.sinks import batch_upserts, latest_per_key, use_rocksdb_state
 
@@ -102,9 +102,8 @@ def _revenue_batch(spark: SparkSession, service: schemas.Service, zones: DataFra
         other = empty(spark.createDataFrame([], schemas.YELLOW_RAW if service is schemas.GREEN else schemas.GREEN_RAW), opts)
         green, yellow = (staged, other) if service is schemas.GREEN else (other, staged)
         mart = core.monthly_revenue(core.fact_trips(green, yellow, core.dim_zones(zones), opts))
-        (mart.withColumn("pickup_month", F.substring(F.col("revenue_month").cast("string"), 1, 7))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month")
-         .parquet(mart_path))
+        mart = mart.withColumn("pickup_month", F.substring(F.col("revenue_month").cast("string"), 1, 7))
+        overwrite_partitions(mart, mart_path, "pickup_month", touched)
     return write
 
 
