@@ -31,7 +31,9 @@ MAGIC = b"PACKIDS1"
 #: Bytes of text that go into one shard, about.
 SHARD_TEXT_BYTES = 48_000_000
 #: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 120_000
+#: Documents that are unpacked together.
+READ_DOCUMENTS = 1000
 #: Closing punctuation.
 TAIL = ".,;:!?*$%&#|"
 
@@ -224,11 +226,11 @@ def read_packed(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
                 if not len(content.as_buffer()):
                     continue
                 shard = Shard(content.as_buffer())
-                for first in range(0, len(shard.doc_ids), 2000):
-                    starts, ends = shard.starts[first:first + 2000], shard.ends[first:first + 2000]
+                for first in range(0, len(shard.doc_ids), READ_DOCUMENTS):
+                    starts, ends = shard.starts[first:first + READ_DOCUMENTS], shard.ends[first:first + READ_DOCUMENTS]
                     ids = shard.ids(int(starts[0]), int(ends[-1])) if with_ids else None
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(shard.doc_ids[first:first + 2000]),
+                        pa.array(shard.doc_ids[first:first + READ_DOCUMENTS]),
                         pa.array(np.full(len(starts), shard.trailer["shard"], np.int64)),
                         pa.array(starts), pa.array(ends - starts),
                         pa.array([ids[a:b].tobytes() for a, b in zip(starts - starts[0], ends - starts[0])]
