@@ -25,6 +25,7 @@ def made_up_texts():
     texts = ["\n".join([words(30), "Shared line. ", words(draw.randint(1, 80))]) for _ in range(40)]
     texts += [texts[3], texts[3], texts[5].replace(" a", " b", 1), texts[6] + " one more", "", None, "...", "\n\n", "x", "ab" * 150,
               "A b\tc d ▁ é 字 🙂", "  SHARED LINE.\t", words(3000)]
+    texts += ["".join(draw.choices("abcdefgh", k=period)) * 5 for period in range(59, 63)]
     return texts
 
 

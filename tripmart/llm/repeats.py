@@ -96,12 +96,12 @@ class Blocks:
         self.gram = least[self.first]
 
     def repeated(self) -> np.ndarray:
-        """First digits that stand twice in one window, so that equal windows may lie in one block."""
+        """First digits that stand twice in one window or two neighbouring ones, so that equal windows may lie in one block."""
         if not len(self.data) or not len(self.first):
             return np.empty(0, np.uint64)
         edge = np.zeros(LENGTH - GRAM, np.uint64)
         picked = np.flatnonzero(self.grams == sliding(np.concatenate([edge, self.least, edge]), np.maximum))
-        near = (np.diff(picked) <= LENGTH - GRAM) & (self.grams[picked[1:]] == self.grams[picked[:-1]])
+        near = (np.diff(picked) <= LENGTH - GRAM + 1) & (self.grams[picked[1:]] == self.grams[picked[:-1]])
         return self.grams[picked[1:][near]]
 
     def starts(self) -> np.ndarray:
