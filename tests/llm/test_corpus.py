@@ -87,6 +87,15 @@ def test_languages_of_held_out_texts():
     assert (network.probabilities(rows[200:]).argmax(axis=1) == labels[200:]).mean() > 0.97
 
 
+def test_languages_are_learnt_from_different_texts(spark, monkeypatch):
+    texts = [" ".join(["word", *(chr(97 + int(digit)) for digit in str(number))]) for number in range(100, 140)]
+    rows = [(text, "aa") for number, text in enumerate(texts) for _ in range(1 if number % 4 else 50)]
+    learnt = []
+    monkeypatch.setattr(language.ByteNetwork, "train", lambda network, rows, labels: learnt.extend(map(bytes, rows)))
+    language.train_network(spark.createDataFrame(rows, "text string, lang string"), per_language=30)
+    assert len(learnt) == len(set(learnt)) == 30
+
+
 def test_texts_without_letters_have_no_language(docs, texts):
     network = language.ByteNetwork(["aa", "bb"])
     found = {row.doc_id: row for row in language.identify(docs, network).collect()}

@@ -113,16 +113,16 @@ def train_network(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     """A network trained on one window each of up to ``per_language`` texts of every ``lang``.
 
     Texts and windows are drawn by a hash of the text, so the sample does not
-    depend on how the table is split. Rows without text or ``lang`` teach nothing.
+    depend on how the table is split; copies of a text count once. Rows without text or ``lang`` teach nothing.
     """
     drawn = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - LENGTH))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(1), "text"), "text")
     sample = (labelled.where("text IS NOT NULL AND lang IS NOT NULL")
               .select("lang", F.xxhash64(F.lit(1), "text").alias("draw"),
                       F.substr("text", (drawn + 1).cast("int"), F.lit(LENGTH)).alias("text"))
-              .withColumn("place", F.row_number().over(order.orderBy("draw", "text")))
-              .where(F.col("place") <= per_language).select("lang", "text").collect())
-    sample = sorted((row.lang, row.text) for row in sample)
+              .groupBy("lang", "draw").agg(F.min("text").alias("text")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    sample = sample.withColumn("place", place).where(F.col("place") <= per_language)
+    sample = sorted((row.lang, row.text) for row in sample.select("lang", "text").collect())
     if not sample:
         raise ValueError("no labelled text to learn languages from")
     languages = sorted({lang for lang, _ in sample})
