@@ -188,6 +188,12 @@ def test_main_text_of_unseen_layouts():
     assert extraction.main_text(field, None) == extraction.main_text(field, "<p") * 0 == ""
 
 
+def test_head_may_lack_its_end_tag():
+    page = "<html><head><title>Title</title><style>p {{}}</style>{}<body><p>Some text.</p></body></html>"
+    found = extraction.blocks_of(page.format(""))
+    assert [text for text, _, _ in found] == ["Some text."] and found == extraction.blocks_of(page.format("</head>"))
+
+
 def test_fingerprints_tell_the_share_of_common_paragraphs(spark, texts):
     named = [(i, text or "") for i, text in texts.items()]
     rows = [(i, "p", text, named[i - 1][1]) for i, text in named]

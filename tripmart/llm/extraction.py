@@ -24,9 +24,10 @@ from tripmart.llm.labelled_pages import labelled_pages
 #: Elements that stand within a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags that hold no text: the void ones, and head, which may lack its end tag.
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-HIDDEN = "script|style|title|noscript|template|iframe|svg|object|textarea|select|button|head"
+HIDDEN = "script|style|title|noscript|template|iframe|svg|object|textarea|select|button"
 TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</(?P=hidden)\s*>|\Z)"""
                    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>"""
                    r"""|(?P<text>[^<]+|<)""", re.S | re.I)
