@@ -71,3 +71,30 @@ def test_land_reports_objects(spark, tmp_path):
                    "taxi_zone_lookup.csv": ("zones", None, 2)}
     again = lake.land(spark, [("yellow", "2019-01", p1)], str(tmp_path / "lake"))
     assert again.first().row_count == 5
+
+
+def test_landed_objects_are_single_files_with_the_source_rows(spark, tmp_path):
+    source, empty = _month_file(spark, str(tmp_path / "m1"), 5, "lower"), _month_file(spark, str(tmp_path / "m2"), 0, None)
+    root = str(tmp_path / "lake")
+    report = lake.land(spark, [("yellow", "2019-01", source), ("yellow", "2019-02", empty)], root).collect()
+    assert {row.month: row.row_count for row in report} == {"2019-01": 5, "2019-02": 0}
+    landed = lake.landed_path(root, "yellow", "2019-01")
+    assert sorted(p.name for p in (tmp_path / "lake" / "yellow" / "2019").glob("[!.]*")) == [
+        "yellow_taxi_2019-01.parquet", "yellow_taxi_2019-02.parquet"]
+    assert (tmp_path / "lake" / "yellow" / "2019" / "yellow_taxi_2019-01.parquet").is_file()
+    assert sorted(spark.read.parquet(landed).collect()) == sorted(spark.read.parquet(source).collect())
+    table = lake.RawTable(str(tmp_path / "yellow"), schemas.YELLOW_RAW)
+    assert lake.load_month(spark, table, landed, "2019-01").count() == 5
+
+
+def test_a_different_file_replaces_its_month(spark, tmp_path):
+    first, second, none = (_month_file(spark, str(tmp_path / name), n, None) for name, n in (("a", 6), ("b", 2), ("c", 0)))
+    table = lake.RawTable(str(tmp_path / "yellow"), schemas.YELLOW_RAW)
+    lake.load_months(spark, table, [("2019-01", first), ("2019-02", first)])
+    files = sorted((tmp_path / "yellow").glob("source_month*/*.parquet"))
+    lake.load_months(spark, table, [("2019-01", first), ("2019-02", first)])
+    assert sorted((tmp_path / "yellow").glob("source_month*/*.parquet")) == files  # nothing was written again
+    lake.load_month(spark, table, second, "2019-01")
+    months = [row.source_month for row in table.read(spark).collect()]
+    assert (months.count("2019-01"), months.count("2019-02")) == (2, 6)
+    assert lake.load_month(spark, table, none, "2019-01").where("source_month = '2019-01'").count() == 0

@@ -9,10 +9,14 @@ back, so later models start from the stored fact instead of recomputing it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart import schemas
-from tripmart.plans import core, staging
+from tripmart.operators.quality import enforce
+from tripmart.plans import core, quality, staging
 from tripmart.plans.options import DEFAULT, Options
 from tripmart.sources import freshness
 from tripmart.sources.catalog import Warehouse, warehouse_for
@@ -108,3 +112,41 @@ def current(spark: SparkSession, source_dir: str, name: str, opts: Options = DEF
         return wh.table(name)
     builders = {"fact_trips": fact_trips, "fact_fhv_trips": fact_fhv_trips, "monthly_revenue": monthly_revenue}
     return builders[name](spark, source_dir, opts, wh)
+
+
+class Built(NamedTuple):
+    """A relation of a full build, with the rows counted while it was written."""
+
+    name: str
+    kind: str
+    row_count: int
+    relation: DataFrame
+
+
+def build_models(green: DataFrame, yellow: DataFrame, fhv: DataFrame, zones: DataFrame, warehouse: Warehouse,
+                 opts: Options = DEFAULT) -> dict[str, Built]:
+    """Build every relation from raw trips and the zone lookup, then run the declared checks.
+
+    Each staging model is computed once: its rows are stored, and the view of
+    its name, the facts and the checks read them. Rows are counted by the
+    writes themselves. Raises after writing when the error-severity check fails.
+    """
+    built: dict[str, Built] = {}
+
+    def save(name: str, kind: str, df: DataFrame) -> DataFrame:
+        counted = Observation()
+        stored = warehouse.save(df.observe(counted, F.count(F.lit(1)).alias("rows")), f"{name}_rows" if kind == "view" else name)
+        relation = warehouse.save(stored, name, "view") if kind == "view" else stored
+        built[name] = Built(name, kind, counted.get["rows"], relation)
+        return relation
+
+    seed = save("zone_lookup", "seed", zones)
+    dims = save("dim_zones", "view", core.dim_zones(seed))
+    staged_green = save("stg_green_trips", "view", staging.stg_green(green, opts))
+    staged_yellow = save("stg_yellow_trips", "view", staging.stg_yellow(yellow, opts))
+    staged_fhv = save("stg_fhv_trips", "view", staging.stg_fhv(fhv, opts))
+    fact = save("fact_trips", "table", core.fact_trips(staged_green, staged_yellow, dims, opts))
+    save("fact_fhv_trips", "table", core.fact_fhv_trips(staged_fhv, dims, opts))
+    revenue = save("monthly_revenue", "table", core.monthly_revenue(fact))
+    enforce(quality.quality_report(staged_green, dims, revenue), warehouse.spark)
+    return built

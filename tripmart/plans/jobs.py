@@ -160,10 +160,14 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the six declared checks; raises if the error-severity check fails."""
+    """Run the six declared checks; raises if the error-severity check fails.
+
+    The checked columns of green staging are stored once and read by all checks.
+    """
     revenue = build.current(spark, source_dir, "monthly_revenue")
-    report = quality.quality_report(build.stg_green_trips(spark, source_dir), build.dim_zones(spark, source_dir),
-                                    revenue)
+    checked = build.stg_green_trips(spark, source_dir).select("tripid", "payment_type", "pickup_locationid", "dropoff_locationid")
+    green = warehouse_for(spark, source_dir).save(checked, "stg_green_trips_checked")
+    report = quality.quality_report(green, build.dim_zones(spark, source_dir), revenue)
     return enforce(report, spark)
 
 
@@ -174,40 +178,15 @@ def test_run_limit(spark: SparkSession, source_dir: str, limit: int = TEST_RUN_L
     return build.fact_trips_frame(spark, source_dir, Options(test_run_limit=limit))
 
 
-BUILT = [
-    ("zone_lookup", "seed"), ("dim_zones", "view"), ("stg_green_trips", "view"),
-    ("stg_yellow_trips", "view"), ("stg_fhv_trips", "view"), ("fact_trips", "table"),
-    ("fact_fhv_trips", "table"), ("monthly_revenue", "table"),
-]
-
-
 def build_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh: seed, staging views, fact and mart tables, then the checks.
 
     Returns (name, kind, row_count) per built relation. Raises after writing
     when the error-severity check fails.
     """
-    wh = warehouse_for(spark, source_dir)
-    seed = wh.save(read_zones(spark, source_dir), "zone_lookup")
-    dims = wh.save(core.dim_zones(seed), "dim_zones", "view")
-    green = wh.save(build.stg_green_trips(spark, source_dir), "stg_green_trips", "view")
-    yellow = wh.save(build.stg_yellow_trips(spark, source_dir), "stg_yellow_trips", "view")
-    fhv = wh.save(build.stg_fhv_trips(spark, source_dir), "stg_fhv_trips", "view")
-    fact = wh.save(core.fact_trips(green, yellow, dims), "fact_trips")
-    fact_fhv = wh.save(core.fact_fhv_trips(fhv, dims), "fact_fhv_trips")
-    revenue = wh.save(core.monthly_revenue(fact), "monthly_revenue")
-    relations = {"zone_lookup": seed, "dim_zones": dims, "stg_green_trips": green, "stg_yellow_trips": yellow,
-                 "stg_fhv_trips": fhv, "fact_trips": fact, "fact_fhv_trips": fact_fhv, "monthly_revenue": revenue}
-    counts = None
-    for name, kind in BUILT:
-        part = relations[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("name"), F.lit(kind).alias("kind"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    rows = counts.collect()
-    enforce(quality.quality_report(green, dims, revenue), spark)
-    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("kind", T.StringType()),
-                           T.StructField("row_count", T.LongType())])
-    return spark.createDataFrame(rows, schema)
+    raws = _raws(spark, source_dir, ("green", "yellow", "fhv"))
+    built = build.build_models(*raws.values(), read_zones(spark, source_dir), warehouse_for(spark, source_dir))
+    return spark.createDataFrame([relation[:3] for relation in built.values()], "name string, kind string, row_count long")
 
 
 # --- text and graphs -------------------------------------------------------------

@@ -16,15 +16,13 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 from tripmart import __version__
+from tripmart.sources.storage import locate
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = {"version": __version__}
     for p in sorted(paths):
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
+        path, fs = locate(spark, p)
         files = size = latest = 0
         if fs.exists(path):
             it = fs.listFiles(path, True)
@@ -37,15 +35,9 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     return json.dumps(parts, sort_keys=True)
 
 
-def _file(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def stored(spark: SparkSession, path: str) -> str | None:
     """The fingerprint saved at ``path``, if any."""
-    p, fs = _file(spark, path)
+    p, fs = locate(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
@@ -59,7 +51,7 @@ def stored(spark: SparkSession, path: str) -> str | None:
 
 def store(spark: SparkSession, path: str, value: str) -> None:
     """Save a fingerprint (one line of text) at ``path``, replacing an old one."""
-    p, fs = _file(spark, path)
+    p, fs = locate(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(value.encode("utf-8")))

@@ -9,16 +9,20 @@ idempotent and a re-run or resumed backfill never duplicates rows.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart import schemas
+from tripmart.sources import freshness
 from tripmart.sources.conform import case_index, conform
+from tripmart.sources.storage import data_files, write_single_file
 
 ZONE_OBJECT = "taxi_zone_lookup.csv"
 LANDED_NAME = "{prefix}_{month}.parquet"
@@ -38,44 +42,32 @@ def land(spark: SparkSession, files: Iterable[tuple[str, str, str]], lake_root:
          zone_csv: str | None = None, parallel: int = 8) -> DataFrame:
     """Land monthly Parquet files (service, month, path) and the zone CSV.
 
-    Each file is copied row for row with its own schema (files of different
-    months may differ), replacing an earlier landing of the same month. Files
-    are copied as independent Spark jobs, up to ``parallel`` at a time.
-    Returns one row per landed object: object_name, service, month, row_count.
+    Each becomes one object with all rows of its source, in the source's own
+    schema (files of different months may differ), and takes the place of an
+    earlier landing only when it is whole. Files are copied by Spark tasks, as
+    independent jobs, up to ``parallel`` at a time. Returns one row per landed
+    object: object_name, service, month, row_count.
     """
-    jobs = sorted(set(files))
-
-    def copy(job: tuple[str, str, str]) -> str:
-        service, month, path = job
-        target = landed_path(lake_root, service, month)
-        spark.read.parquet(path).write.mode("overwrite").parquet(target)
-        return target
-
+    files = sorted(set(files))
+    paths = [landed_path(lake_root, service, month) for service, month, _ in files]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        targets = list(pool.map(copy, jobs))
-    parts = []
-    if targets:
-        landed = spark.read.parquet(*targets).select(F.col("_metadata.file_path").alias("p"))
-        name = F.regexp_extract("p", r"/([^/]+\.parquet)/[^/]*$", 1)
-        parts.append(landed.groupBy(name.alias("object_name")).agg(F.count(F.lit(1)).alias("row_count"))
-                     .select("object_name",
-                             F.regexp_extract("object_name", r"^(.*)_[0-9]{4}-[0-9]{2}\.parquet$", 1).alias("prefix"),
-                             F.regexp_extract("object_name", r"([0-9]{4}-[0-9]{2})\.parquet$", 1).alias("month"),
-                             "row_count"))
+        list(pool.map(lambda source, target: write_single_file(spark.read.parquet(source), target),
+                      [path for _, _, path in files], paths))
+    objects = [(landed_name(service, month), service, month) for service, month, _ in files]
+    rows = spark.createDataFrame([], "object_name string, row_count long")
+    if paths:
+        rows = (spark.read.parquet(*paths).groupBy(F.col("_metadata.file_name").alias("object_name"))
+                .agg(F.count("*").alias("row_count")))
     if zone_csv is not None:
         target = f"{lake_root.rstrip('/')}/zones/{ZONE_OBJECT}"
-        spark.read.option("wholetext", True).text(zone_csv).coalesce(1).write.mode("overwrite").text(target)
-        rows = spark.read.option("header", True).csv(target)
-        parts.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(ZONE_OBJECT).alias("object_name"), F.lit("zones").alias("prefix"),
-            F.lit(None).cast("string").alias("month"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    prefixes = {s.landed_prefix: s.name for s in schemas.SERVICES.values()}
-    service = F.coalesce(*[F.when(F.col("prefix") == p, F.lit(n)) for p, n in prefixes.items()],
-                         F.when(F.col("prefix") == "zones", F.lit("zones")))
-    return out.select("object_name", service.alias("service"), "month", F.col("row_count").cast("long"))
+        whole = spark.read.text(zone_csv, wholetext=True)
+        write_single_file(whole.select(F.regexp_replace("value", r"\n\z", "")), target, format="text")
+        objects.append((ZONE_OBJECT, "zones", None))
+        rows = rows.unionByName(spark.read.option("header", True).csv(target)
+                                .agg(F.lit(ZONE_OBJECT).alias("object_name"), F.count("*").alias("row_count")))
+    landed = spark.createDataFrame(objects, "object_name string, service string, month string")
+    return (landed.join(rows, "object_name", "left")
+            .select("object_name", "service", "month", F.coalesce("row_count", F.lit(0)).alias("row_count")))
 
 
 @dataclass(frozen=True)
@@ -94,14 +86,9 @@ class RawTable:
                 return spark.createDataFrame([], self.schema)
             raise
 
-    def months(self, spark: SparkSession, candidates: Iterable[str]) -> set[str]:
-        """Which of ``candidates`` already have a partition (metadata only)."""
-        wanted = sorted(set(candidates))
-        if not wanted:
-            return set()
-        rows = (self.read(spark).where(F.col("source_month").isin(wanted))
-                .select("source_month").distinct().collect())
-        return {r.source_month for r in rows}
+    def ledger(self, month: str) -> str:
+        """Where the table notes which files a month was filled from."""
+        return f"{self.path}/_loaded/{month}"
 
 
 def conform_month(spark: SparkSession, path: str, month: str, schema: T.StructType) -> DataFrame:
@@ -117,44 +104,62 @@ def overwrite_partitions(data: DataFrame, path: str, column: str, values: Iterab
 
     Dynamic partition overwrite: Spark stages the new files and swaps each
     partition's folder at job commit, so a failed run leaves the table as it
-    was. It leaves partitions alone that ``data`` has no rows for; those among
-    ``values`` are overwritten with an empty file each.
+    was. It leaves partitions alone that ``data`` has no rows for: those among
+    ``values`` still hold their old files, and get an empty one instead.
     """
-    (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
-    filled = {row[0] for row in data.select(column).distinct().collect()}
-    for value in sorted(set(values) - filled):
-        data.drop(column).where(F.lit(False)).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    spark, folders = data.sparkSession, {f"{path}/{column}={value}" for value in values}
+    before = {folder: data_files(spark, folder) for folder in folders}
+    data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    for folder in sorted(folder for folder in folders if before[folder] and data_files(spark, folder) == before[folder]):
+        data.drop(column).where(F.lit(False)).write.mode("overwrite").parquet(folder)
+
 
+def replace_months(table: RawTable, data: DataFrame, months: Iterable[str], origins: dict[str, str] | None = None) -> None:
+    """Make ``data`` all that the table holds of these ``months``, also where it has no rows.
 
-def replace_months(table: RawTable, data: DataFrame, months: Iterable[str]) -> None:
-    """Make ``data`` all that the table holds of these ``months``, also where it has no rows."""
+    ``origins`` tells which files a month comes from, as ``load_months`` notes them; else a later load replaces the month.
+    """
+    months = sorted(set(months))
     overwrite_partitions(data.select(*table.schema.names), table.path, "source_month", months)
+    for month in months:
+        freshness.store(data.sparkSession, table.ledger(month), (origins or {}).get(month, "unknown"))
 
 
-def load_month(spark: SparkSession, table: RawTable, path: str, month: str) -> DataFrame:
-    """Append one monthly file to the raw table unless its month is loaded.
+def load_months(spark: SparkSession, table: RawTable, files: Iterable[tuple[str, str]]) -> DataFrame:
+    """Bring the raw table up to date with monthly files (month, path); a month may have several.
 
-    Columns bind by name ignoring case; a file whose month the table already
-    holds adds nothing. Returns the table after the load.
+    A ledger beside the table notes the files (path, size and time) that each
+    month was filled from. Months filled from these same files are skipped;
+    others are replaced as a whole, all in one job, so that a corrected file,
+    even an empty one, takes the place of the earlier. A stop before the ledger
+    is written makes the next run load those months again, with the same result.
     """
-    if month not in table.months(spark, [month]):
-        replace_months(table, conform_month(spark, path, month, table.schema), [month])
+    by_month: dict[str, list[str]] = defaultdict(list)
+    for month, path in files:
+        by_month[month].append(path)
+    origins = {month: freshness.fingerprint(spark, paths) for month, paths in by_month.items()}
+    changed = [month for month in sorted(by_month) if freshness.stored(spark, table.ledger(month)) != origins[month]]
+    with ThreadPoolExecutor(max_workers=8) as pool:  # each file's schema is read from its footer
+        parts = list(pool.map(lambda file: conform_month(spark, file[1], file[0], table.schema),
+                              [(month, path) for month in changed for path in sorted(by_month[month])]))
+    if parts:
+        replace_months(table, reduce(DataFrame.unionByName, parts), changed, origins)
     return table.read(spark)
 
 
+def load_month(spark: SparkSession, table: RawTable, path: str, month: str) -> DataFrame:
+    """Load one monthly file by column name, ignoring case; a file already loaded adds nothing.
+
+    Returns the table after the load.
+    """
+    return load_months(spark, table, [(month, path)])
+
+
 def backfill(spark: SparkSession, table: RawTable, files: Iterable[tuple[str, str]],
              start: str, end: str) -> DataFrame:
-    """Load every (month, path) with ``start <= month <= end`` into the raw table.
+    """Load every (month, path) with ``start <= month <= end`` that the table doesn't hold yet.
 
-    All months are conformed and written in one job that replaces exactly
-    their partitions; running it again, or after a stop, gives the same
-    table. Months outside the range keep what the table held.
+    Running it again, or after a stop, gives the same table. Months outside
+    the range keep what the table held.
     """
-    chosen = sorted((m, p) for m, p in files if start <= m <= end)
-    if chosen:
-        parts = [conform_month(spark, p, m, table.schema) for m, p in chosen]
-        data = parts[0]
-        for part in parts[1:]:
-            data = data.unionByName(part)
-        replace_months(table, data, [m for m, _ in chosen])
-    return table.read(spark)
+    return load_months(spark, table, [(month, path) for month, path in files if start <= month <= end])
