@@ -6,7 +6,7 @@ from tripmart.operators.quality import CheckFailed
 from tripmart.sources.catalog import warehouse_for
 
 from compare import assert_same, duck
-from tripmart.plans import audits, build, core, hvfhv, jobs, marts, notebook, quality, staging
+from tripmart.plans import audits, build, core, hvfhv, jobs, marts, notebook, quality, staging, traffic
 from tripmart.sources import csv as trip_csv
 
 CASES = [
@@ -58,6 +58,15 @@ CASES = [
     (jobs.build_all, jobs.BUILD_ALL_SQL),
     (jobs.base_affiliation_groups, jobs.BASE_AFFILIATION_GROUPS_SQL),
     (jobs.heavy_hitter_bases, hvfhv.HEAVY_HITTER_BASES_SQL),
+    (jobs.revenue_statement, marts.REVENUE_STATEMENT_SQL),
+    (jobs.taxis_at_hand, traffic.TAXIS_AT_HAND_SQL),
+    (jobs.peak_trips_under_way, traffic.PEAK_TRIPS_UNDER_WAY_SQL),
+    (jobs.pooling_savings, traffic.POOLING_SAVINGS_SQL),
+    (jobs.zone_travel_times, traffic.ZONE_TRAVEL_TIMES_SQL),
+    (jobs.trip_speed_outliers, traffic.TRIP_SPEED_OUTLIERS_SQL),
+    (jobs.suspect_days, traffic.SUSPECT_DAYS_SQL),
+    (jobs.zone_service_share, traffic.ZONE_SERVICE_SHARE_SQL),
+    (jobs.hvfhv_monthly_zone_revenue, traffic.HVFHV_MONTHLY_ZONE_REVENUE_SQL),
 ]
 
 

@@ -16,7 +16,7 @@ from tripmart import schemas
 from tripmart.functions import register_functions
 from tripmart.operators.graph import connected_components, weighted_pagerank
 from tripmart.operators.quality import enforce
-from tripmart.plans import audits, build, core, estimates, hvfhv, marts, notebook, quality, staging
+from tripmart.plans import audits, build, core, estimates, hvfhv, marts, notebook, quality, staging, traffic
 from tripmart.plans.options import Options
 from tripmart.sources import csv as trip_csv
 from tripmart.sources.catalog import warehouse_for
@@ -171,6 +171,46 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return enforce(report, spark)
 
 
+# --- traffic over all services -----------------------------------------------------
+
+def revenue_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.revenue_statement(build.current(spark, source_dir, "fact_trips"))
+
+
+def taxis_at_hand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.taxis_at_hand(*_raws(spark, source_dir, ("hvfhv", "green", "yellow")).values())
+
+
+def peak_trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.peak_trips_under_way(_raws(spark, source_dir, audits.ALL_SERVICES))
+
+
+def pooling_savings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.pooling_savings(read_raw(spark, source_dir, "hvfhv"))
+
+
+def zone_travel_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.zone_travel_times(read_raw(spark, source_dir, "hvfhv"))
+
+
+def trip_speed_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.trip_speed_outliers(_raws(spark, source_dir, ("green", "yellow", "hvfhv")))
+
+
+def suspect_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.suspect_days(_raws(spark, source_dir, audits.ALL_SERVICES))
+
+
+def zone_service_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.zone_service_share(_raws(spark, source_dir, audits.ALL_SERVICES), read_zones(spark, source_dir))
+
+
+def hvfhv_monthly_zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High-volume revenue per zone and month, written as a table and read back."""
+    revenue = traffic.hvfhv_monthly_zone_revenue(read_raw(spark, source_dir, "hvfhv"), read_zones(spark, source_dir))
+    return warehouse_for(spark, source_dir).save(revenue, "hvfhv_monthly_zone_revenue")
+
+
 # --- builds ----------------------------------------------------------------------
 
 def test_run_limit(spark: SparkSession, source_dir: str, limit: int = TEST_RUN_LIMIT) -> DataFrame:

@@ -53,6 +53,22 @@ def top_revenue_zones(revenue: DataFrame, k: int = TOP_K) -> DataFrame:
         "revenue_monthly_total_amount", "total_monthly_trips")
 
 
+def revenue_statement(fact: DataFrame) -> DataFrame:
+    """Revenue per month with subtotals by zone, borough and service and a grand total, told apart by ``level``.
+
+    The fact is summed per zone first, so the subtotals are made from few rows.
+    ``grouping_id`` keeps real NULL names apart from the NULLs of subtotals.
+    """
+    groups = ["service_type", "pickup_borough", "pickup_zone"]
+    month = month_start("pickup_datetime").alias("revenue_month")
+    zones = fact.groupBy(month, *groups).agg(F.sum("total_amount").alias("total_amount"), F.count(F.lit(1)).alias("trips"))
+    sums = zones.groupingSets([["revenue_month", *groups[:n]] for n in range(4)], "revenue_month", *groups).agg(
+        F.grouping_id().alias("rolled_up"), F.sum("total_amount").cast("decimal(38,0)").alias("total_amount"), F.sum("trips").alias("trips"))
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in ((0, "zone"), (1, "borough"), (3, "service"), (7, "total")) for x in pair]),
+                         F.col("rolled_up").cast("int"))
+    return sums.select("revenue_month", level.alias("level"), *groups, "total_amount", "trips")
+
+
 def revenue_month_over_month(revenue: DataFrame) -> DataFrame:
     """Change in revenue and trips against the zone's previous month with revenue."""
     w = Window.partitionBy("revenue_zone", "service_type").orderBy("revenue_month")
@@ -114,3 +130,10 @@ WINDOW w AS (PARTITION BY revenue_zone, service_type ORDER BY revenue_month)"""
 REPEATED_ZONE_NAMES_SQL = """
 SELECT Zone AS zone, count(DISTINCT LocationID) AS id_count, list_sort(list(DISTINCT LocationID)) AS location_ids
 FROM taxi_zones WHERE Zone IS NOT NULL GROUP BY Zone HAVING count(DISTINCT LocationID) >= 2"""
+
+REVENUE_STATEMENT_SQL = f"""
+SELECT CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month,
+       CASE grouping(service_type, pickup_borough, pickup_zone) WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' WHEN 3 THEN 'service' ELSE 'total' END AS level,
+       service_type, pickup_borough, pickup_zone, sum(total_amount) AS total_amount, count(*) AS trips
+FROM ({FACT_TRIPS_SQL}) f
+GROUP BY date_trunc('month', pickup_datetime), ROLLUP (service_type, pickup_borough, pickup_zone)"""
