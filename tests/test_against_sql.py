@@ -8,6 +8,7 @@ from tripmart.sources.catalog import warehouse_for
 from compare import assert_same, duck
 from tripmart.plans import audits, build, core, hvfhv, jobs, marts, notebook, quality, staging, traffic
 from tripmart.sources import csv as trip_csv
+from tripmart.sources import fhv_csv
 
 CASES = [
     (build.stg_green_trips, staging.STG_GREEN_TRIPS_SQL),
@@ -58,6 +59,7 @@ CASES = [
     (jobs.build_all, jobs.BUILD_ALL_SQL),
     (jobs.base_affiliation_groups, jobs.BASE_AFFILIATION_GROUPS_SQL),
     (jobs.heavy_hitter_bases, hvfhv.HEAVY_HITTER_BASES_SQL),
+    (fhv_csv.fhv_csv_load, fhv_csv.FHV_CSV_LOAD_SQL),
     (jobs.revenue_statement, marts.REVENUE_STATEMENT_SQL),
     (jobs.taxis_at_hand, traffic.TAXIS_AT_HAND_SQL),
     (jobs.peak_trips_under_way, traffic.PEAK_TRIPS_UNDER_WAY_SQL),

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart import schemas
+from tripmart.plans import staging
 from tripmart.sources import lake
+from tripmart.sources.storage import write_single_file
 from tripmart.streaming import jobs as streams
 
 T0 = dt.datetime(2021, 3, 1, 8, 0, 0)
@@ -65,3 +67,49 @@ def test_dedupe_stream_keeps_one_row_per_key(spark, tmp_path):
     out = streams.dedupe_fhv_stream(spark, str(tmp_path / "fhv"), str(tmp_path / "sink"), str(tmp_path / "ckpt"))
     keys = sorted((r.dispatching_base_num, r.pickup_datetime.minute) for r in out.collect())
     assert keys == [("B00001", 0), ("B00002", 5), ("b00001", 0)]
+
+
+def _fhv_file(spark, path, month, *rows):
+    """A monthly FHV file of (base, pickup, pickup zone), made up for the test."""
+    full = [tuple({"dispatching_base_num": base, "pickup_datetime": at, "PULocationID": zone, "source_month": month}.get(name)
+                  for name in schemas.FHV_RAW.names) for base, at, zone in rows]
+    write_single_file(spark.createDataFrame(full, schemas.FHV_RAW), f"{path}/{month}.parquet")
+
+
+def test_staged_stream_keeps_the_batch_survivor_over_restarts(spark, tmp_path):
+    """A key returns in a later file with a row that comes first in the order, after the stream was stopped."""
+    deliveries = [("2021-03", [("B1", T0, 7), ("B2", T0, 5), (None, T0, 1)]), ("2021-04", [("B1", T0, 9)]), ("2021-05", [("B1", T0, 3), ("b1", T0, 8)])]
+    for month, rows in deliveries:
+        _fhv_file(spark, str(tmp_path / "landing"), month, *rows)
+        found = streams.staged_fhv_stream(spark, str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    raw = spark.read.schema(schemas.FHV_RAW).parquet(str(tmp_path / "landing"))
+    assert sorted(found.collect()) == sorted(staging.stg_fhv(raw).collect())
+    assert {(row.dispatching_base_num, row.pickup_locationid) for row in found.collect()} == {("B1", 3), ("B2", 5), ("b1", 8)}
+
+
+def test_revenue_stream_equals_a_batch_build_over_restarts(spark, tmp_path):
+    zones = spark.createDataFrame([(1, "Queens", "Here", "Boro Zone"), (2, "Bronx", "There", "Boro Zone")], schemas.ZONES)
+    (tmp_path / "green").mkdir()
+    for month, n in (("2021-03", 3), ("2021-04", 5)):
+        # the second file holds the first one's trips again
+        write_single_file(_yellow(spark, month, n).withColumn("source_month", F.lit(month)), f"{tmp_path}/yellow/{month}.parquet")
+        found = streams.monthly_revenue_stream(spark, str(tmp_path / "green"), str(tmp_path / "yellow"), zones, str(tmp_path / "sink"),
+                                               str(tmp_path / "ckpt"))
+    assert [(row.revenue_zone, row.total_monthly_trips) for row in found.collect()] == [("Here", 5)]
+
+
+def test_spells_merge_across_files_and_forget_closed_ones(spark, tmp_path):
+    def at(month, day, hour=0):
+        return dt.datetime(2021, month, day, hour)
+
+    deliveries = [("2021-01", [("B1", at(1, 30), 1), ("B1", at(1, 31, 20), 1), ("B1", at(1, 5), 1), (None, at(1, 5), 1)]),
+                  ("2021-02", [("B1", at(2, 1, 19), 1), ("B1", at(1, 30, 23), 1), ("B1", at(2, 2, 19), 1)]),
+                  ("2021-03", [("B1", at(1, 31), 1), ("B2", at(3, 1), 1)])]
+    for month, rows in deliveries:
+        _fhv_file(spark, str(tmp_path / "landing"), month, *rows)
+        found = streams.base_spells_stream(spark, str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    assert set(map(tuple, found.collect())) == {("B1", at(1, 5), at(1, 5), 1), ("B1", at(1, 30), at(2, 1, 19), 4),
+                                                ("B1", at(2, 2, 19), at(2, 2, 19), 1), ("B2", at(3, 1), at(3, 1), 1)}
+    assert [row.pickup_datetime for row in spark.read.parquet(f"{tmp_path}/sink/out_of_time").collect()] == [at(1, 31)]
+    last = spark.read.parquet(f"{tmp_path}/sink/spells/batch_id=2").collect()
+    assert {row.spell_start for row in last if row.closed == "yes"} == {at(1, 5)}  # pickups from February on may still come

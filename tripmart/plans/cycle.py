@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.functions import month_start
-from tripmart.plans import core
 from tripmart.plans.build import build_models
 from tripmart.plans.options import DEFAULT, Options
 from tripmart.sources import files as trip_files
@@ -65,25 +64,3 @@ def reconcile(raw: dict[str, DataFrame], models: dict[str, DataFrame]) -> DataFr
                   counts(models[f"stg_{service.name}_trips"], service.name, "pickup_datetime", "staged_trips"),
                   counts(fact, service.name, "pickup_datetime", "fact_trips")]
     return reduce(DataFrame.unionByName, parts).groupBy("service", "trip_month").agg(*[F.sum(step).alias(step) for step in steps])
-
-
-def _reconcile_sql() -> str:
-    parts = []
-    for service in SERVICES:
-        key, pickup = service.key
-        parts.append(f"""
-SELECT '{service.name}' AS service, date_trunc('month', {pickup}) AS trip_month, count(*) AS loaded_rows,
-       count(DISTINCT CASE WHEN {key} IS NOT NULL THEN ({key}, {pickup}) END) AS staged_trips
-FROM {schemas.TABLES[service.name]} GROUP BY 2""")
-    return " UNION ALL ".join(parts)
-
-
-# Reference SQL (DuckDB dialect) of the reconciliation over the raw tables.
-_FACTS_SQL = f"""
-SELECT lower(service_type) AS service, pickup_datetime FROM ({core.FACT_TRIPS_SQL}) t
-UNION ALL SELECT 'fhv', pickup_datetime FROM ({core.FACT_FHV_TRIPS_SQL}) h"""
-RECONCILE_SQL = f"""
-SELECT l.service, CAST(l.trip_month AS TIMESTAMP) AS trip_month, loaded_rows, staged_trips, coalesce(fact_trips, 0) AS fact_trips
-FROM ({_reconcile_sql()}) l LEFT JOIN (
-  SELECT service, date_trunc('month', pickup_datetime) AS trip_month, count(*) AS fact_trips
-  FROM ({_FACTS_SQL}) f GROUP BY 1, 2) c ON c.service = l.service AND c.trip_month = l.trip_month"""

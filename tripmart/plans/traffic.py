@@ -148,7 +148,7 @@ POOLING_SAVINGS_SQL = """
 WITH trips AS (SELECT DISTINCT * EXCLUDE (source_month) FROM hvfhv_trips),
 gaps AS (SELECT *, coalesce(pickup_datetime - lag(pickup_datetime) OVER w > INTERVAL 10 MINUTE, TRUE) AS new FROM trips
          WINDOW w AS (PARTITION BY PULocationID, DOLocationID ORDER BY pickup_datetime)),
-runs AS (SELECT PULocationID, DOLocationID, sum(new::INT) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY pickup_datetime
+runs AS (SELECT PULocationID, DOLocationID, sum(new::INT) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY pickup_datetime, new DESC
                                                             ROWS UNBOUNDED PRECEDING) AS run FROM gaps)
 SELECT PULocationID, DOLocationID, CAST(sum(n) AS BIGINT) AS trips, CAST(sum(n // 2) AS BIGINT) AS saved_trips
 FROM (SELECT PULocationID, DOLocationID, run, count(*) AS n FROM runs GROUP BY ALL) r GROUP BY 1, 2"""

@@ -111,4 +111,5 @@ TABLES = {
     "hvfhv": "hvfhv_trips",
     "zones": "taxi_zones",
     "csv_lines": "trip_csv_lines",
+    "fhv_csv_lines": "fhv_csv_lines",
 }

@@ -8,16 +8,21 @@ it again after more data arrives and it resumes from its checkpoint.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import schemas
+from tripmart.operators import drop_null_keys
+from tripmart.operators.timelines import merge_spells, spells
 from tripmart.plans import core, staging
 from tripmart.plans.options import DEFAULT, Options
 from tripmart.sources.lake import RawTable, conform_month, overwrite_partitions, replace_months
-from tripmart.operators import dedupe
+from tripmart.sources.storage import exists
 from tripmart.streaming.sinks import batch_upserts, latest_per_key, use_rocksdb_state
 
 MONTH_IN_NAME = re.compile(r"([0-9]{4}-[0-9]{2})\.parquet$")
@@ -69,42 +74,33 @@ def ingest_files(spark: SparkSession, landing: str, table: RawTable, checkpoint:
     return table.read(spark)
 
 
-def _survivor_order(service: schemas.Service, columns: list[str]) -> list[str]:
-    fee = "ehail_fee" if service is schemas.GREEN else "airport_fee"
-    return [c for c in staging._raw_order(service, fee) if c in columns]
-
-
-def _nulls_last(c: str) -> list[F.Column]:
-    """Struct fields that order ``c`` ascending with NULLs last."""
-    return [F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(f"{c}__value")]
+def _keep_months_current(spark: SparkSession, folder: str, service: schemas.Service, model: Callable[[DataFrame], DataFrame],
+                         month_of: str, sink: str, checkpoint: str, files_per_trigger: int) -> StreamingQuery:
+    """Stream a service's trips and rebuild ``model`` for the pickup months that new rows touch.
 
+    All rows of a trip key share their pickup time, so a month's rows are all
+    that its trips can depend on, however far apart they arrive: they are
+    stored by pickup month, and no state grows with the stream. A replayed
+    batch overwrites its own rows. ``month_of`` names the model's time column.
+    """
+    rows_path = f"{sink}/rows/{service.name}"
+    stored_schema = T.StructType([*service.raw.fields, T.StructField("pickup_month", T.StringType()), T.StructField("batch_id", T.LongType())])
 
-def _revenue_batch(spark: SparkSession, service: schemas.Service, zones: DataFrame, survivors_path: str,
-                   mart_path: str, opts: Options):
-    """foreachBatch writer: store changed survivors, then rebuild the touched months."""
-    stager = staging.stg_green if service is schemas.GREEN else staging.stg_yellow
+    def month(column: str) -> Column:
+        return F.substring(F.col(column).cast("string"), 1, 7)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("survivor.row.*").withColumn(
-            "pickup_month", F.substring(F.col(service.pickup).cast("string"), 1, 7))
-        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month", "batch_id")
-         .parquet(survivors_path))
-        touched = sorted(r[0] for r in rows.select("pickup_month").distinct().collect())
-        if not touched:
-            return
-        stored = spark.read.parquet(survivors_path).where(F.col("pickup_month").isin(touched))
-        vendor, pickup = service.key
-        latest = dedupe(stored, [vendor, pickup], [F.col("batch_id").desc()])
-        raw = latest.select(*[c for c in service.raw.names if c in latest.columns])
-        staged = stager(raw, opts)
-        empty = staging.stg_yellow if service is schemas.GREEN else staging.stg_green
-        other = empty(spark.createDataFrame([], schemas.YELLOW_RAW if service is schemas.GREEN else schemas.GREEN_RAW), opts)
-        green, yellow = (staged, other) if service is schemas.GREEN else (other, staged)
-        mart = core.monthly_revenue(core.fact_trips(green, yellow, core.dim_zones(zones), opts))
-        mart = mart.withColumn("pickup_month", F.substring(F.col("revenue_month").cast("string"), 1, 7))
-        overwrite_partitions(mart, mart_path, "pickup_month", touched)
-    return write
+        rows = drop_null_keys(batch, *service.key).withColumns({"pickup_month": month(service.pickup), "batch_id": F.lit(batch_id)})
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month", "batch_id")
+         .parquet(rows_path))
+        stored = spark.read.schema(stored_schema).parquet(rows_path)
+        touched = sorted(row[0] for row in stored.where(F.col("batch_id") == batch_id).select("pickup_month").distinct().collect())
+        if touched:
+            raw = stored.where(F.col("pickup_month").isin(touched)).select(*service.raw.names)
+            overwrite_partitions(model(raw).withColumn("pickup_month", month(month_of)), f"{sink}/model/{service.name}", "pickup_month", touched)
+
+    return (_row_stream(spark, folder, service.raw, files_per_trigger).writeStream.foreachBatch(write)
+            .option("checkpointLocation", f"{checkpoint}/{service.name}").trigger(availableNow=True).start())
 
 
 def monthly_revenue_stream(spark: SparkSession, green_folder: str, yellow_folder: str, zones: DataFrame,
@@ -112,50 +108,71 @@ def monthly_revenue_stream(spark: SparkSession, green_folder: str, yellow_folder
                            files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Keep the monthly revenue mart current as green and yellow trips stream in.
 
-    Per service, a streaming aggregation keeps one survivor per (vendor,
-    pickup): the smallest row under the same column order the batch staging
-    uses, so the final mart equals a batch build. Nothing is dropped for
-    arriving late (no watermark); the survivor state lives in RocksDB. A
-    key's pickup month never changes, so each micro-batch stores its changed
-    survivors by pickup month and rebuilds only the mart months they touch
-    (dynamic partition overwrite; a replayed batch rewrites the same
-    partitions).
+    Only the months that new rows touch are rebuilt, by the batch models, so
+    the final mart equals a batch build. No row is dropped for arriving late.
     """
-    use_rocksdb_state(spark)
-    queries = []
-    for svc, folder in ((schemas.GREEN, green_folder), (schemas.YELLOW, yellow_folder)):
-        raw = _row_stream(spark, folder, svc.raw, files_per_trigger)
-        vendor, pickup = svc.key
-        order = _survivor_order(svc, raw.columns)
-        keyed = raw.where(F.col(vendor).isNotNull() & F.col(pickup).isNotNull())
-        ordered = F.struct(*[f for c in order for f in _nulls_last(c)],
-                           F.struct(*[F.col(c) for c in svc.raw.names]).alias("row"))
-        survivors = keyed.groupBy(vendor, pickup).agg(F.min(ordered).alias("survivor"))
-        writer = _revenue_batch(spark, svc, zones, f"{sink}/survivors/{svc.name}", f"{sink}/mart/{svc.name}", opts)
-        queries.append(survivors.writeStream.outputMode("update").foreachBatch(writer)
-                       .option("checkpointLocation", f"{checkpoint}/{svc.name}")
-                       .trigger(availableNow=True).start())
-    for q in queries:
-        q.awaitTermination()
-    parts = []
-    for svc in (schemas.GREEN, schemas.YELLOW):
-        try:
-            parts.append(spark.read.parquet(f"{sink}/mart/{svc.name}").select(*REVENUE_COLUMNS))
-        except Exception as exc:  # a service with no rows yet has no mart folder
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-REVENUE_COLUMNS = [
-    "revenue_zone", "revenue_month", "service_type", "revenue_monthly_fare", "revenue_month_extra",
-    "revenue_monthly_mta_tax", "revenue_monthly_tip_amount", "revenue_monthly_tolls_amount",
-    "revenue_monthly_ehail_fee", "revenue_monthly_improvement_surcharge", "revenue_monthly_total_amount",
-    "total_monthly_trips", "avg_monthly_passenger_count", "avg_monthly_trip_distance",
-]
+    def revenue(service: schemas.Service) -> Callable[[DataFrame], DataFrame]:
+        def model(raw: DataFrame) -> DataFrame:
+            green, yellow = (raw if service is s else spark.createDataFrame([], s.raw) for s in (schemas.GREEN, schemas.YELLOW))
+            return core.monthly_revenue(core.fact_trips(staging.stg_green(green, opts), staging.stg_yellow(yellow, opts), core.dim_zones(zones), opts))
+        return model
+
+    services = ((schemas.GREEN, green_folder), (schemas.YELLOW, yellow_folder))
+    for query in [_keep_months_current(spark, folder, service, revenue(service), "revenue_month", sink, checkpoint, files_per_trigger)
+                  for service, folder in services]:
+        query.awaitTermination()
+    empty = revenue(schemas.GREEN)(spark.createDataFrame([], schemas.GREEN_RAW))
+    return reduce(DataFrame.unionByName, [_model_table(spark, f"{sink}/model/{service.name}", empty.schema) for service, _ in services])
+
+
+def staged_fhv_stream(spark: SparkSession, fhv_folder: str, sink: str, checkpoint: str,
+                      files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Stage FHV trips from a stream: the same rows as batch staging of all that has arrived."""
+    _keep_months_current(spark, fhv_folder, schemas.FHV, staging.stg_fhv, "pickup_datetime", sink, checkpoint, files_per_trigger).awaitTermination()
+    return _model_table(spark, f"{sink}/model/fhv", staging.stg_fhv(spark.createDataFrame([], schemas.FHV_RAW)).schema)
+
+
+def _model_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The model's rows; none before the first month is written."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def base_spells_stream(spark: SparkSession, fhv_folder: str, sink: str, checkpoint: str,
+                       files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Spells of activity of each FHV base, with less than a day between one pickup and the next.
+
+    Monthly files must arrive in order. A row is in time if its pickup lies in
+    its file's month or the one before; others go to ``{sink}/out_of_time`` and
+    touch no spell. Each batch joins its pickups to the spells that are still
+    open. A spell that ended a day before any pickup still to come is closed:
+    it is written once and not read again, so open spells are all the state.
+    Returns dispatching_base_num, spell_start, spell_end, trips.
+    """
+    base, month = "dispatching_base_num", F.to_date(F.concat("source_month", F.lit("-01")))
+    kept = schemas.struct(f"{base} string, spell_start timestamp_ntz, spell_end timestamp_ntz, n bigint, closed string, batch_id bigint")
+
+    def batch_path(batch_id: int) -> str:
+        return f"{sink}/spells/batch_id={batch_id}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col(base).isNotNull())
+        in_time = F.trunc(F.col("pickup_datetime").cast("date"), "MM").between(F.add_months(month, -1), month)
+        rows.where(~in_time).write.mode("overwrite").parquet(f"{sink}/out_of_time/batch_id={batch_id}")
+        parts = spells(rows.where(in_time), [base], "pickup_datetime", "24 HOURS")
+        if exists(spark, batch_path(batch_id - 1)):
+            before = spark.read.schema(kept).parquet(batch_path(batch_id - 1)).where("closed = 'no'")
+            parts = parts.unionByName(before.select(*parts.columns))
+        newest = batch.agg(F.max(month)).first()[0]
+        settled = F.col("spell_end") + F.expr("INTERVAL 1 DAY") <= F.add_months(F.lit(newest).cast("date"), -1).cast("timestamp_ntz")
+        (merge_spells(parts, [base], "24 HOURS").withColumn("closed", F.when(settled, "yes").otherwise("no"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("closed").parquet(batch_path(batch_id)))
+
+    (_row_stream(spark, fhv_folder, schemas.FHV_RAW, files_per_trigger).writeStream.foreachBatch(write)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    found = spark.read.schema(kept).parquet(f"{sink}/spells")
+    last = found.agg(F.max("batch_id")).first()[0]
+    return found.where((F.col("closed") == "yes") | (F.col("batch_id") == last)).select(
+        base, "spell_start", "spell_end", F.col("n").alias("trips"))
 
 
 def zone_hourly_pickups_stream(spark: SparkSession, hvfhv_folder: str, sink: str, checkpoint: str,
