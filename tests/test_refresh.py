@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tripmart import schemas
-from tripmart.plans import core, refresh
+from tripmart.plans import core, marts, refresh
 from tripmart.sources.catalog import Warehouse
 from tripmart.sources.lake import RawTable, backfill
 
@@ -50,6 +50,18 @@ def test_refresh_after_a_stop_equals_a_full_build(spark, tmp_path, monkeypatch):
             refresh.refresh_changed_months(spark, tables, delivery, zones, store)
     mart = refresh.refresh_changed_months(spark, tables, delivery, zones, store).collect()
     assert [row.total_monthly_trips for row in mart] == [1]
+    assert [row.total_monthly_trips for row in marts.top_revenue_zones(store.table("monthly_revenue")).collect()] == [1]
+    assert store.table("fact_trips").columns == core.FACT_COLUMNS
     assert [row.pickup_datetime for row in refresh.read_fact(spark, store).collect()] == [kept]
     rebuilt = refresh.build_from_raw(spark, *tables.values(), zones, Warehouse(spark, str(tmp_path / "full"), "full_build"))
     assert mart == rebuilt.collect()
+
+
+def test_a_full_build_replaces_the_refreshed_tables_and_back(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path / "store"), "published_names")
+    first = spark.range(3)
+    first.write.parquet(str(tmp_path / "data"))
+    store.save(spark.range(2), "numbers")
+    store.publish("numbers", str(tmp_path / "data"), ["id"])
+    assert store.table("numbers").count() == 3
+    assert store.save(spark.range(5), "numbers").count() == 5

@@ -67,6 +67,14 @@ def _mart(fact: DataFrame) -> DataFrame:
     return core.monthly_revenue(fact).withColumn(MONTH, F.substring(F.col("revenue_month").cast("string"), 1, 7))
 
 
+def _publish(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Let reports that read ``fact_trips`` and ``monthly_revenue`` see the refreshed data; returns the mart."""
+    others = [column for column in read_fact(spark, warehouse).columns if column not in (*core.FACT_COLUMNS, MONTH)]
+    warehouse.publish("fact_trips", _fact_path(warehouse), core.FACT_COLUMNS + others)
+    warehouse.publish("monthly_revenue", _mart_path(warehouse), MART_COLUMNS)
+    return warehouse.table("monthly_revenue")
+
+
 def build_from_raw(spark: SparkSession, green: RawTable, yellow: RawTable, zones: DataFrame,
                    warehouse: Warehouse, opts: Options = DEFAULT) -> DataFrame:
     """Full build of the month-partitioned fact and mart; returns the mart."""
@@ -74,7 +82,7 @@ def build_from_raw(spark: SparkSession, green: RawTable, yellow: RawTable, zones
                            core.dim_zones(zones), opts).withColumn(MONTH, _month_of("pickup_datetime"))
     _write_partitioned(fact, _fact_path(warehouse))
     _write_partitioned(_mart(read_fact(spark, warehouse)), _mart_path(warehouse))
-    return read_mart(spark, warehouse)
+    return _publish(spark, warehouse)
 
 
 def refresh_changed_months(spark: SparkSession, tables: dict[str, RawTable],
@@ -142,7 +150,7 @@ def refresh_changed_months(spark: SparkSession, tables: dict[str, RawTable],
         overwrite_partitions(spark.read.parquet(f"{stash}/fact_months"), _fact_path(warehouse), MONTH, touched)
         mart_months = _mart(read_fact(spark, warehouse).where(F.col(MONTH).isin(touched)))
         overwrite_partitions(mart_months, _mart_path(warehouse), MONTH, touched)
-    return read_mart(spark, warehouse)
+    return _publish(spark, warehouse)
 
 
 MART_COLUMNS = [

@@ -65,12 +65,26 @@ class Warehouse:
             return self.spark.table(name)
         if kind != "table":
             raise ValueError(f"unknown materialisation {kind!r}")
+        self._forget(name, "VIEW")
         writer = df.write.mode("overwrite").format("parquet").option("path", self.path(name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(name))
         return self.table(name)
 
+    def publish(self, name: str, path: str, columns: list[str]) -> None:
+        """Let readers of ``name`` see the Parquet data at ``path``, as it is whenever they read."""
+        self._forget(name, "TABLE")
+        selected = ", ".join(f"`{column}`" for column in columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {selected} FROM parquet.`{path}`")
+
+    def _forget(self, name: str, kind: str) -> None:
+        """Take a name out of the catalog if it stands for a TABLE or VIEW; table files stay."""
+        if self.exists(name):
+            is_view = self.spark.catalog.getTable(f"{self.database}.{name}").tableType == "VIEW"
+            if is_view == (kind == "VIEW"):
+                self.spark.sql(f"DROP {kind} {self.qualified(name)}")
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
