@@ -18,6 +18,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,12 +31,18 @@ TRAILER = np.dtype([("shard", "<i8"), ("docs", "<i8"), ("ids", "<i8"), ("bits",
 MAGIC = b"PACKIDS1"
 #: Bytes of text that go into one shard, about.
 SHARD_TEXT_BYTES = 48_000_000
-#: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 120_000
+#: Memory that a worker spends on remembered words before it starts afresh, about.
+REMEMBERED_BYTES = 60_000_000
+#: Longer words, in characters, aren't remembered.
+LONG_WORD = 40
+#: Memory that a remembered word takes with its ids, about.
+WORD_OVERHEAD = 200
 #: Documents that are unpacked together.
 READ_DOCUMENTS = 1000
 #: Closing punctuation.
 TAIL = ".,;:!?*$%&#|"
+#: Closing punctuation of a word, after a letter that no normalizer takes apart.
+CLOSING = rf"([A-Za-z0-9\x{{DF}}-\x{{F6}}\x{{F8}}-\x{{FF}}])([{TAIL}]+) "
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -94,46 +101,64 @@ class Shard:
 class WordTokens:
     """Ids of texts by the tokenizers library, for tokenizers that cut at white space and drop it.
 
-    Words between spaces and line breaks are looked up. New ones go through the
-    tokenizer's own normalizer and splitter together, and parts of words that
-    are new through its model.
+    Arrow cuts texts into words and lists the different ones. New words go
+    through the tokenizer's own normalizer and splitter together, then through
+    its model.
     """
 
     def __init__(self, definition: str, id_type: str):
         self.tokenizer, self.id_type = Tokenizer.from_str(definition), id_type
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ignores_case = self.tokenizer.normalizer.normalize_str("AZ") == "az"
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def learn(self, words: list[str]) -> None:
-        """Closing punctuation is a token of its own, so a word is looked up as stem and tail."""
-        normal = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
-        stems = [word.rstrip(TAIL) for word in normal]
-        stems = [stem if stem[-1:].isalnum() else word for stem, word in zip(stems, normal)]
-        tails = [word[len(stem):] for word, stem in zip(normal, stems)]
-        new = list(set(stems).union(tails).difference(self.parts))
-        coded, ends, at = [b""] * len(new), list(accumulate(len(part) + 1 for part in new)), 0
+        self.remembered = 0
+
+    def learn(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words that hold no white space and no added token."""
+        normal = self.tokenizer.normalizer.normalize_str(" ".join(words))
+        coded, ends, at = [b""] * len(words), list(accumulate(len(word) + 1 for word in normal.split(" "))), 0
         tokenize = self.tokenizer.model.tokenize
-        for text, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(new)):
+        for text, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
             while start >= ends[at]:
                 at += 1
             coded[at] += array(self.id_type, [token.id for token in tokenize(text)]).tobytes()
-        self.parts.update(zip(new, coded))
-        find = self.parts.__getitem__
-        self.words.update((word, find(stem) + find(tail)) for word, stem, tail in zip(words, stems, tails))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        if len(self.parts) > REMEMBERED_WORDS:
-            self.parts = {}
-        new = set().union(*split).difference(self.words)
+        return dict(zip(words, coded))
+
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """Ids of each of the words; short ones are remembered, up to a number of bytes."""
+        if self.remembered > REMEMBERED_BYTES:
+            self.words, self.remembered = {}, 0
+        new = set(words).difference(self.words)
         marked = {word for word in new if len(word.split()) != 1 or any(token in word for token in self.added)}
+        found = self.learn(list(new - marked))
         for word in marked:
-            self.words[word] = array(self.id_type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self.learn(list(new - marked))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            found[word] = array(self.id_type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self.words.update(found)
+        coded = list(map(self.words.__getitem__, words))
+        for word in [word for word in found if len(word) > LONG_WORD]:
+            del self.words[word]
+        self.remembered += WORD_OVERHEAD * len(found)
+        return coded
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text; NULL has none."""
+        texts = pc.fill_null(texts, "")
+        lower = pc.ascii_lower(texts)
+        if self.ignores_case and not any(pc.any(pc.match_substring(lower, token.lower())).as_py() for token in self.added):
+            texts = lower
+        # Closing punctuation is a token of its own, so it is split off here to leave fewer different words.
+        texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), CLOSING, r"\1 \2 ")
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        coded = self.ids_of(words.dictionary.to_pylist())
+        ids = np.frombuffer(b"".join(coded), self.id_type)
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // ids.itemsize
+        place = words.indices.to_numpy()
+        counts, first = sizes[place], (np.cumsum(sizes) - sizes)[place]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], counts)]
+        borders = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+        return [ids[start:end].tobytes() for start, end in zip(borders[:-1], borders[1:])]
 
 
 @functools.lru_cache(maxsize=2)
@@ -172,7 +197,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         words = word_tokens(definition, id_type)
-        return pa.array((ids + end for part in portions(texts) for ids in words.encode(part.to_pylist())), pa.binary())
+        return pa.array((ids + end for part in portions(texts) for ids in words.encode(part)), pa.binary())
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // shard_text_bytes
