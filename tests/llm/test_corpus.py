@@ -104,6 +104,25 @@ def test_texts_without_letters_have_no_language(docs, texts):
         assert 0 <= found[i].score <= 1
 
 
+def test_no_language_is_known_without_labelled_texts(docs):
+    for unlabelled in (docs.limit(0), docs.withColumn("lang", docs.lang.substr(9, 1)).where("lang != ''"), docs.where("text IS NULL")):
+        network = language.train_network(unlabelled)
+        assert {(row.lang_pred, row.score) for row in language.identify(docs, network).collect()} == {("und", 0.0)}
+        assert language.identify(docs.limit(0), network).count() == 0
+
+
+def test_recognised_texts_keep_their_columns(spark):
+    """Prose stays, texts without letters go, and short texts stay whatever their score; the texts are made up."""
+    draw = random.Random(3)
+    words = {"aa": ["the", "and", "with", "thing"], "bb": ["für", "und", "schön", "nicht"]}
+    rows = [(lang, " ".join(draw.choices(words[lang], k=90)), "own") for lang in words for _ in range(150)]
+    docs = spark.createDataFrame(rows + [(None, "...", "own"), (None, None, "own"), (None, "x", "own")], "lang string, text string, score string")
+    network = language.train_network(docs)
+    kept = language.recognised(docs, network).collect()
+    assert len(kept) == 301 and {row.score for row in kept} == {"own"}
+    assert language.recognised(docs, network, least=1.1).count() == 1
+
+
 def kept_lines(texts, least):
     def key(line):
         return re.sub(r"\A[\x20\x09-\x0D]+|[\x20\x09-\x0D]+\Z", "", line).encode().lower()
@@ -122,6 +141,14 @@ def test_line_index_drops_frequent_lines_and_can_be_undone(spark, docs, texts, t
     assert {row.doc_id: row.text for row in index.kept(docs).collect()} == kept_lines(texts, 5)
 
 
+def test_lines_sent_to_large_filters_give_the_same(spark, docs, texts, tmp_path):
+    index = lines.LineIndex(spark, str(tmp_path / "index"), min_documents=2, shard_lines=2, broadcast_bytes=0).add(docs)
+    assert index.shards > 1
+    kept = index.kept(docs.withColumn("n_lines", docs.found), with_counts=False)
+    assert {row.doc_id: (row.text, row.n_lines) for row in kept.collect()} == {
+        i: (text, "clashing") for i, text in kept_lines(texts, 2).items()}
+
+
 def test_cuckoo_filter_keeps_all_but_deleted_keys():
     keys = [hashlib.md5(bytes([i % 256, i // 256])).digest() for i in range(3000)]
     held = lines.filled(keys[:2000])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm import tables
@@ -22,6 +22,10 @@ UNDETERMINED = "und"
 LENGTH = 256
 #: The training sample: at most so many labelled texts a language, one window of each.
 SAMPLE_PER_LANGUAGE = 1500
+#: Texts of one language are ranked in so many parts first.
+SALTS = 64
+#: Longer texts than one window must reach this score to count as written in a known language.
+LEAST_SCORE = 0.45
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 CHANNELS = 8
@@ -113,20 +117,23 @@ def train_network(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     """A network trained on one window each of up to ``per_language`` texts of every ``lang``.
 
     Texts and windows are drawn by a hash of the text, so the sample does not
-    depend on how the table is split; copies of a text count once. Rows without text or ``lang`` teach nothing.
+    depend on how the table is split; copies of a text count once. Rows without text or ``lang`` teach nothing;
+    where no row teaches anything, the network knows no language.
     """
     drawn = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - LENGTH))
     sample = (labelled.where("text IS NOT NULL AND lang IS NOT NULL")
               .select("lang", F.xxhash64(F.lit(1), "text").alias("draw"),
                       F.substr("text", (drawn + 1).cast("int"), F.lit(LENGTH)).alias("text"))
               .groupBy("lang", "draw").agg(F.min("text").alias("text")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = sample.withColumn("place", place).where(F.col("place") <= per_language)
+    # Texts of a language are ranked in parts first, so that no task gets all of them.
+    for group in (["lang", F.pmod("draw", F.lit(SALTS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        sample = sample.withColumn("place", place).where(F.col("place") <= per_language)
     sample = sorted((row.lang, row.text) for row in sample.select("lang", "text").collect())
-    if not sample:
-        raise ValueError("no labelled text to learn languages from")
     languages = sorted({lang for lang, _ in sample})
     network = ByteNetwork(languages)
+    if not sample:
+        return network
     network.train(np.concatenate([windows_of(text)[:1] for _, text in sample]),
                   np.array([languages.index(lang) for lang, _ in sample]))
     return network
@@ -155,16 +162,38 @@ def language_of(network: ByteNetwork):
     return predict
 
 
+def verdict(network: ByteNetwork) -> Column:
+    """``struct<lang, score>`` of the column ``text``; ``und`` with score 0 without a letter or a known language."""
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    if not network.languages:
+        return unknown
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return F.when(lettered, language_of(network)("text")).otherwise(unknown)
+
+
 def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) added.
 
-    Texts that are NULL or have no letter are ``und`` with score 0. Columns of
-    these names that are already there are replaced.
+    Texts that are NULL or have no letter are ``und`` with score 0, as are all
+    texts where the network knows no language. Columns of these names that are
+    already there are replaced.
+    """
+    return (docs.withColumn("__verdict", verdict(network))
+            .withColumns({"lang_pred": F.col("__verdict.lang"), "score": F.col("__verdict.score")}).drop("__verdict"))
+
+
+def recognised(docs: DataFrame, network: ByteNetwork, least: float = LEAST_SCORE) -> DataFrame:
+    """Rows of ``docs``, unchanged, whose text is in a language that the network knows.
+
+    Texts without a letter go, NULL among them, and so do texts of more than
+    one window on which the network can't decide, such as one word repeated
+    over pages. Shorter texts give too little to judge by and stay. A network
+    that knows no language judges letters alone.
     """
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (docs.withColumn("lang_pred", language_of(network)("text"))
-            .withColumns({"lang_pred": F.when(lettered, F.col("lang_pred.lang")).otherwise(UNDETERMINED),
-                          "score": F.when(lettered, F.col("lang_pred.score")).otherwise(0.0)}))
+    if not network.languages:
+        return docs.where(lettered)
+    return docs.where(lettered & ((F.octet_length("text") <= LENGTH) | (language_of(network)("text")["score"] >= least)))
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -10,6 +10,7 @@ then checked against the table.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from tripmart.llm.batches import portions
 MIN_DOCUMENTS = 10
 #: Frequent lines in one filter, about.
 SHARD_LINES = 500_000
-#: Filters up to this size in all are sent to every task; larger ones are skipped, and all lines checked in the table.
+#: Filters up to this size in all are sent to every task; to larger ones the lines are sent.
 BROADCAST_BYTES = 64_000_000
+#: Copies of each filter that lines are sent to.
+SALTS = 8
 
 WHITE = " \t\n\x0b\x0c\r"
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -122,8 +125,10 @@ def document_counts(docs: DataFrame) -> DataFrame:
 class LineIndex:
     """Reference counts and filters in a folder; each change writes a new version beside the old one."""
 
-    def __init__(self, spark: SparkSession, path: str, min_documents: int = MIN_DOCUMENTS, shard_lines: int = SHARD_LINES):
-        self.spark, self.path, self.min_documents, self.shard_lines = spark, path, min_documents, shard_lines
+    def __init__(self, spark: SparkSession, path: str, min_documents: int = MIN_DOCUMENTS, shard_lines: int = SHARD_LINES,
+                 broadcast_bytes: int = BROADCAST_BYTES):
+        self.spark, self.path, self.min_documents = spark, path, min_documents
+        self.shard_lines, self.broadcast_bytes = shard_lines, broadcast_bytes
         self.version, self.shards = 0, 1
 
     def table(self, name: str) -> DataFrame:
@@ -178,33 +183,65 @@ class LineIndex:
     def possible_keys(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``key`` of lines that the filters hold."""
         size, shards = self.table("filters").agg(F.sum(F.octet_length("filter"))).first()[0] or 0, self.shards
-        look_up = distinct_keys
-        if size <= BROADCAST_BYTES:
-            filters = self.spark.sparkContext.broadcast({row.shard: row.filter for row in self.table("filters").collect()})
-
-            @F.arrow_udf("array<binary>")
-            def look_up(texts: pa.Array) -> pa.Array:
-                out = []
-                for part in portions(texts):
-                    keys = [keys_of(text) for text in part.to_pylist()]
-                    flat = [key for row in keys for key in row]
-                    at, found = shard_numbers(flat, shards), np.zeros(len(flat), bool)
-                    for number in np.unique(at).tolist():
-                        if number in filters.value:
-                            rows = np.flatnonzero(at == number)
-                            held = CuckooFilter.from_bytes(filters.value[number])
-                            found[rows] = held.contains([flat[i] for i in rows])
-                    marks = iter(found.tolist())
-                    out.extend([key for key in row if next(marks)] for row in keys)
-                return pa.array(out, pa.list_(pa.binary()))
+        if size > self.broadcast_bytes:
+            return self._sent_to_filters(docs)
+        filters = self.spark.sparkContext.broadcast({row.shard: row.filter for row in self.table("filters").collect()})
+
+        @F.arrow_udf("array<binary>")
+        def look_up(texts: pa.Array) -> pa.Array:
+            out = []
+            for part in portions(texts):
+                keys = [keys_of(text) for text in part.to_pylist()]
+                flat = [key for row in keys for key in row]
+                at, found = shard_numbers(flat, shards), np.zeros(len(flat), bool)
+                for number in np.unique(at).tolist():
+                    if number in filters.value:
+                        rows = np.flatnonzero(at == number)
+                        held = CuckooFilter.from_bytes(filters.value[number])
+                        found[rows] = held.contains([flat[i] for i in rows])
+                marks = iter(found.tolist())
+                out.extend([key for key in row if next(marks)] for row in keys)
+            return pa.array(out, pa.list_(pa.binary()))
 
         return docs.select("doc_id", F.explode(look_up("text")).alias("key"))
 
-    def kept(self, docs: DataFrame) -> DataFrame:
+    def _sent_to_filters(self, docs: DataFrame) -> DataFrame:
+        """``possible_keys`` for filters too large to broadcast: keys travel to their shard's filter.
+
+        A filter stands before its keys in the sorted stream, so a task holds
+        one at a time. Copies of each filter share the keys of very common lines.
+        A shard without frequent lines has no filter; what its keys meet then
+        is settled by the table, as any false match is.
+        """
+        doc_type = docs.schema["doc_id"].dataType
+        keys = (docs.select("doc_id", F.explode(distinct_keys("text")).alias("key"))
+                .select(shard_of("key", self.shards).alias("shard"), F.pmod(F.hash("doc_id"), F.lit(SALTS)).alias("salt"),
+                        F.lit(None).cast("binary").alias("filter"), "doc_id", "key"))
+        filters = self.table("filters").select(
+            "shard", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), "filter",
+            F.lit(None).cast(doc_type).alias("doc_id"), F.lit(None).cast("binary").alias("key"))
+
+        def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current = None
+            for batch in batches:
+                starts = np.flatnonzero(batch["filter"].is_valid().to_numpy(zero_copy_only=False)).tolist()
+                for start, end in zip([0, *starts], [*starts, batch.num_rows]):
+                    rows = batch.slice(start, end - start)
+                    if rows.num_rows and rows["filter"][0].is_valid:
+                        current, rows = CuckooFilter.from_bytes(rows["filter"][0].as_py()), rows.slice(1)
+                    if rows.num_rows and current:
+                        yield rows.select(["doc_id", "key"]).filter(pa.array(current.contains(rows["key"].to_pylist())))
+
+        return (keys.unionByName(filters).repartition("shard", "salt")
+                .sortWithinPartitions("shard", "salt", F.col("filter").isNull())
+                .mapInArrow(held, f"doc_id {doc_type.simpleString()}, key binary"))
+
+    def kept(self, docs: DataFrame, with_counts: bool = True) -> DataFrame:
         """``docs`` without frequent lines: new ``text``, and ``n_lines`` and ``n_dropped`` added.
 
         Blank lines always stay. NULL text counts as one empty line and becomes
-        empty. Rows without a ``doc_id`` stay as they are.
+        empty. Rows without a ``doc_id`` keep all their lines. Columns named
+        like the counts are replaced; without counts only ``text`` changes.
         """
         frequent = self.table("counts").where(F.col("documents") >= self.min_documents).select("key")
         dropped = (self.possible_keys(docs).join(frequent, "key", "left_semi")
@@ -228,7 +265,7 @@ class LineIndex:
             return pa.concat_arrays(out)
 
         return (docs.join(dropped, "doc_id", "left").withColumn("__kept", drop("text", "__dropped"))
-                .withColumns({name: F.col(f"__kept.{name}") for name in ("text", "n_lines", "n_dropped")})
+                .withColumns({name: F.col(f"__kept.{name}") for name in ("text", "n_lines", "n_dropped")[:3 if with_counts else 1]})
                 .drop("__kept", "__dropped"))
 
 
