@@ -12,15 +12,14 @@ from tripmart.llm import contamination, language, lines, near_duplicates, pieces
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
-    network = language.train_network(docs.where(~language.held_out()))
-    return language.identify(docs, network).where(f"lang_pred != '{language.UNDETERMINED}'").select(*docs.columns)
+    """Documents in a language that the network knows; it rejects texts without letters and long ones it can't place."""
+    return language.recognised(docs, language.train_network(docs.where(~language.held_out())))
 
 
 def rare_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, without the lines that many of them share."""
     index = lines.LineIndex(spark, tables.new_folder(spark, "lines")).add(docs)
-    return index.kept(docs).select(*docs.columns)
+    return index.kept(docs, with_counts=False).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
