@@ -77,6 +77,19 @@ def test_components_chain(spark):
     assert got == _components(nodes, edges)
 
 
+def test_components_of_a_dense_group_join_few_rows(spark, monkeypatch):
+    """250 nodes all linked to 40 others: after the first round about one link per node is left to join."""
+    edges = [(hub, 1000 - member) for hub in range(400, 440) for member in range(250)]
+    frame = type(spark.range(0))
+    join, joined = frame.join, []
+    monkeypatch.setattr(frame, "join", lambda *args, **named: joined.append(join(*args, **named)) or joined[-1])
+    nodes = sorted({node for edge in edges for node in edge})
+    found = connected_components(spark.createDataFrame([(n,) for n in nodes], "node long"),
+                                 spark.createDataFrame(edges, "a long, b long"))
+    assert {r.node: r.label for r in found.collect()} == _components(nodes, edges)
+    assert sum(rows.count() for rows in joined) < 3 * len(edges)
+
+
 def test_base_affiliation_groups(spark, small_dir):
     fhv = spark.read.parquet(f"{small_dir}/fhv_trips.parquet").select(
         "dispatching_base_num", "affiliated_base_number").collect()
