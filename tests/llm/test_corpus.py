@@ -184,6 +184,17 @@ def test_packed_files_hold_the_tokenizers_ids(spark, docs, texts, tmp_path):
         assert np.frombuffer(row.ids, "<u4").tolist() == expected, row.doc_id
 
 
+def test_packed_files_stay_small_however_much_a_task_writes(spark, docs, texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(packed, "FILE_BYTES", 1000)
+    packed.write_packed(docs, str(tmp_path / "ids"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    found = packed.read_packed(spark, str(tmp_path / "ids")).orderBy("shard", "shard_start").collect()
+    assert [row.doc_id for row in found] == list(texts)
+    sizes = collections.Counter()
+    for row in found:
+        sizes[row.shard] += 2 * row.n_tokens
+    assert len(sizes) > 1 and max(sizes.values()) <= 2000 + 2 * max(row.n_tokens for row in found)
+
+
 def test_benchmark_windows_match_brute_force(spark, docs, texts):
     items = [(1, " ".join((texts[0] or "").split()[5:25])), (2, "x"), (3, None), (4, "..."), (5, texts[10])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

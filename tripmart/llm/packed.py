@@ -29,8 +29,10 @@ from tripmart.llm.batches import portions
 BLOCK = 1 << 16
 TRAILER = np.dtype([("shard", "<i8"), ("docs", "<i8"), ("ids", "<i8"), ("bits", "<i8"), ("magic", "S8")])
 MAGIC = b"PACKIDS1"
-#: Bytes of text that go into one shard, about.
+#: Bytes of text that one task writes to shard files, about.
 SHARD_TEXT_BYTES = 48_000_000
+#: Bytes of ids in one file, at most twice as many unless a document is longer. Readers hold whole files, several times over.
+FILE_BYTES = 8_000_000
 #: Memory that a worker spends on remembered words before it starts afresh, about.
 REMEMBERED_BYTES = 60_000_000
 #: Longer words, in characters, aren't remembered.
@@ -208,35 +210,37 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     def shard_of(doc_ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(borders, doc_ids.to_numpy(zero_copy_only=False)), pa.int32())
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, lengths, rest, shard = [], [], np.empty(0, id_type), 0
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, tokens, number = [], [], None
 
-        def row(content: bytes) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
+        def file() -> pa.RecordBatch:
+            ids = np.frombuffer(b"".join(tokens), id_type)
+            ends = np.cumsum(np.fromiter(map(len, tokens), np.int64)) // ids.itemsize
+            table = np.concatenate([*doc_ids, [0], ends[:-1]]).astype("<i8").tobytes()
+            trailer = np.array([(number, len(ends), ends[-1], bits, MAGIC)], TRAILER).tobytes()
+            blocks = [pack(ids[start:start + BLOCK], bits).tobytes() for start in range(0, len(ids), BLOCK)]
+            return pa.RecordBatch.from_arrays([pa.array([b"\n".join([*blocks, table + trailer])], pa.binary())], ["content"])
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            shard = batch["shard"][0].as_py()
-            tokens = batch["tokens"].to_pylist()
-            doc_ids.append(batch["doc_id"].to_numpy())
-            lengths.append(np.fromiter(map(len, tokens), np.int64) // rest.itemsize)
-            rest = np.concatenate([rest, np.frombuffer(b"".join(tokens), id_type)])
-            whole = len(rest) // BLOCK * BLOCK
-            for start in range(0, whole, BLOCK):
-                yield row(pack(rest[start:start + BLOCK], bits).tobytes())
-            rest = rest[whole:].copy()
-        if doc_ids:
-            if len(rest):
-                yield row(pack(rest, bits).tobytes())
-            ends = np.cumsum(np.concatenate(lengths))
-            table = np.concatenate([*doc_ids, [0], ends[:-1]]).astype("<i8")
-            yield row(table.tobytes() + np.array([(shard, len(ends), ends[-1], bits, MAGIC)], TRAILER).tobytes())
+            if number is None:
+                number = batch["shard"][0].as_py() << 32
+            at = 0
+            for part in portions(batch["tokens"], FILE_BYTES):
+                doc_ids.append(batch["doc_id"].slice(at, len(part)).to_numpy())
+                tokens += part.to_pylist()
+                at += len(part)
+                if sum(map(len, tokens)) >= FILE_BYTES:
+                    yield file()
+                    doc_ids, tokens, number = [], [], number + 1
+        if tokens:
+            yield file()
 
     (docs.select("doc_id", shard_of("doc_id").alias("shard"), encode("text").alias("tokens"))
      .repartitionById(len(borders) + 1, "shard").sortWithinPartitions("doc_id", "tokens")
-     .mapInArrow(blocks, "content binary")
-     .select(F.col("content").cast("string")).write.text(path))
+     .mapInArrow(files, "content binary")
+     .select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(path))
 
 
 def read_packed(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -271,9 +275,13 @@ def packed_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     path = tables.new_folder(spark, "packed_tokens")
     write_packed(tables.read(spark, source_dir, "documents"), path,
                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    # Checksums are taken where files are read, so that no ids travel; what remains of a document is a short row.
+    places = tables.new_folder(spark, "packed_places")
+    (read_packed(spark, path).select("doc_id", "shard", "shard_start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+     .write.parquet(places))
+    found = spark.read.parquet(places)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = (read_packed(spark, path, with_ids=False).groupBy("shard").agg(F.sum("n_tokens").alias("n"))
+    shards = (found.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
               .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
-    return (read_packed(spark, path).join(shards, "shard")
-            .select("doc_id", (F.col("offset") + F.col("shard_start")).alias("start"), "n_tokens",
-                    F.crc32("ids").alias("ids_crc32")))
+    return (found.join(shards, "shard")
+            .select("doc_id", (F.col("offset") + F.col("shard_start")).alias("start"), "n_tokens", "ids_crc32"))
