@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -45,3 +46,14 @@ def test_spells_break_at_the_gap_and_merge_again(spark):
     assert set(map(tuple, spells(events, ["k"], "t", "60 MINUTES").collect())) == want
     halves = [spells(events.where(F.minute("t") % 2 == n), ["k"], "t", "60 MINUTES") for n in (0, 1)]
     assert set(map(tuple, merge_spells(halves[0].unionByName(halves[1]), ["k"], "60 MINUTES").collect())) == want
+
+
+def test_busiest_moments_group_starts_and_ends_once(spark):
+    """Grouping all moments again only to add what is carried over midnight would hold them in memory twice."""
+    trips = spark.sql("SELECT 'a' AS service, TIMESTAMP_NTZ'2021-01-01 23:00:00' AS p, TIMESTAMP_NTZ'2021-01-02 01:00:00' AS d "
+                      "UNION ALL SELECT 'a', TIMESTAMP_NTZ'2021-01-02 00:00:00', TIMESTAMP_NTZ'2021-01-02 00:30:00'")
+    found = busiest_moments(trips, "service", "p", "d")
+    assert {(str(row.date), row.peak, str(row.peak_at)) for row in found.collect()} == {
+        ("2021-01-01", 1, "2021-01-01 23:00:00"), ("2021-01-02", 2, "2021-01-02 00:00:00")}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[key#\d+, date#\d+, at#\d+", plan)

@@ -77,9 +77,9 @@ def busiest_moments(spans: DataFrame, key: str, start: str, end: str) -> DataFra
             .select("key", "date", (F.sum("step").over(dates) - F.col("step")).alias("before"), F.sum("step").over(dates).alias("after"),
                     F.lead("date").over(dates).alias("next")))
     carried = days.select("key", "date", F.col("date").cast("timestamp_ntz").alias("at"), F.col("before").alias("step"))
-    moments = steps.unionByName(carried).groupBy("key", "date", "at").agg(F.sum("step").alias("step"))
-    running = F.sum("step").over(Window.partitionBy("key", "date").orderBy("at"))
-    busiest = (moments.select("key", "date", F.struct((-running).alias("less"), "at").alias("moment"))
+    # The running sum takes rows of equal time together, so what is carried over needn't be added to a step at midnight.
+    running = F.sum("step").over(Window.partitionBy("key", "date").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    busiest = (steps.select("key", "date", "at", "step").unionByName(carried).select("key", "date", F.struct((-running).alias("less"), "at").alias("moment"))
                .groupBy("key", "date").agg(F.min("moment").alias("moment"))
                .select("key", "date", (-F.col("moment.less")).alias("peak"), F.col("moment.at").alias("peak_at")))
     # Dates on which no row starts or ends, but some are under way all day.
