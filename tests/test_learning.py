@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from tripmart.plans import jobs
-from tripmart.plans.learning import zone_demand_forecast
+from tripmart.plans.learning import _spread, zone_demand_forecast
 from tripmart.sources.tables import read_raw
 
 
@@ -38,6 +38,16 @@ def test_fare_model(spark, mid_dir):
     assert 1 - ss / st >= 0.8
 
 
+def test_training_tasks_stay_small(spark):
+    """Every row once, in parts of about the wanted size; small partitions stay as they are."""
+    rows = spark.range(0, 10_000, 1, 2)
+    parts = [[row.id for row in part] for part in _spread(rows, 200).rdd.glom().collect()]
+    assert sorted(sum(parts, [])) == list(range(10_000))
+    assert len(parts) >= 50 and max(map(len, parts)) <= 220
+    assert _spread(rows, 5_000).rdd.getNumPartitions() == 2
+    assert _spread(rows.where("id < 0"), 5_000).count() == 0
+
+
 def test_zone_demand_forecast(spark, mid_dir):
     f = jobs.zone_demand_forecast(spark, mid_dir).toPandas()
     assert (f.forecast >= 0).all() and f.forecast.notna().all()
