@@ -5,8 +5,10 @@ import hashlib
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripmart.llm import contamination, extraction, fingerprint, language, lines, near_duplicates, packed, pieces, repeats, warc
@@ -184,6 +186,21 @@ def test_packed_files_hold_the_tokenizers_ids(spark, docs, texts, tmp_path):
         assert np.frombuffer(row.ids, "<u4").tolist() == expected, row.doc_id
 
 
+def test_plain_words_skip_the_splitter():
+    """Only words with other characters than small letters are normalized and split; ids are the tokenizer's own."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packed.word_tokens.__wrapped__(file.read(), "H")
+    full, split = words.tokenizer, []
+    words.tokenizer = SimpleNamespace(
+        model=full.model, normalizer=full.normalizer, encode=full.encode,
+        pre_tokenizer=SimpleNamespace(pre_tokenize_str=lambda text: split.append(text) or full.pre_tokenizer.pre_tokenize_str(text)))
+    texts = ["plain words, plain words", "It's 12 o\u0308fen\u00a0(caf\u00e9)  it's", "an <|endoftext|> inside", "", None, "x" * 50 + " plain", "\u0130 \u00c9T\u00c9"]
+    for _ in range(2):
+        got = [list(np.frombuffer(ids, "<u2")) for ids in words.encode(pa.array(texts))]
+        assert got == [full.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert split and not any(word in " ".join(split).split() for word in ("plain", "words", "inside"))
+
+
 def test_packed_files_stay_small_however_much_a_task_writes(spark, docs, texts, tmp_path, monkeypatch):
     monkeypatch.setattr(packed, "FILE_BYTES", 1000)
     packed.write_packed(docs, str(tmp_path / "ids"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from itertools import accumulate
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,12 @@ REMEMBERED_BYTES = 60_000_000
 LONG_WORD = 40
 #: Memory that a remembered word takes with its ids, about.
 WORD_OVERHEAD = 200
+#: Bytes of text whose different words are listed together.
+ENCODE_BYTES = 2_000_000
 #: Documents that are unpacked together.
 READ_DOCUMENTS = 1000
+#: Words that tokenizers leave whole.
+PLAIN = re.compile("[a-z]+")
 #: Closing punctuation.
 TAIL = ".,;:!?*$%&#|"
 #: Closing punctuation of a word, after a letter that no normalizer takes apart.
@@ -117,28 +123,37 @@ class WordTokens:
 
     def learn(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words that hold no white space and no added token."""
+        tokenize, id_type = self.tokenizer.model.tokenize, self.id_type
+        # Normalizer and splitter leave words of small ASCII letters as they are, so these go to the model at once.
+        plain = set(filter(PLAIN.fullmatch, words))
+        found = {word: array(id_type, [token.id for token in tokenize(word)]).tobytes() for word in plain}
+        words = [word for word in words if word not in plain]
         normal = self.tokenizer.normalizer.normalize_str(" ".join(words))
         coded, ends, at = [b""] * len(words), list(accumulate(len(word) + 1 for word in normal.split(" "))), 0
-        tokenize = self.tokenizer.model.tokenize
         for text, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
             while start >= ends[at]:
                 at += 1
-            coded[at] += array(self.id_type, [token.id for token in tokenize(text)]).tobytes()
-        return dict(zip(words, coded))
+            coded[at] += array(id_type, [token.id for token in tokenize(text)]).tobytes()
+        found.update(zip(words, coded))
+        return found
 
     def ids_of(self, words: list[str]) -> list[bytes]:
-        """Ids of each of the words; short ones are remembered, up to a number of bytes."""
+        """Ids of each of the words, all different; short ones are remembered, up to a number of bytes."""
         if self.remembered > REMEMBERED_BYTES:
             self.words, self.remembered = {}, 0
-        new = set(words).difference(self.words)
-        marked = {word for word in new if len(word.split()) != 1 or any(token in word for token in self.added)}
-        found = self.learn(list(new - marked))
+        known = self.words
+        coded, marked = list(map(known.get, words)), []
+        missing = [place for place, ids in enumerate(coded) if ids is None]
+        new = [words[place] for place in missing]
+        joined = " ".join(new)
+        if joined.split() != new or any(token in joined for token in self.added):
+            marked = [word for word in new if len(word.split()) != 1 or any(token in word for token in self.added)]
+        found = self.learn(list(set(new).difference(marked)) if marked else new)
         for word in marked:
             found[word] = array(self.id_type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self.words.update(found)
-        coded = list(map(self.words.__getitem__, words))
-        for word in [word for word in found if len(word) > LONG_WORD]:
-            del self.words[word]
+        for place, word in zip(missing, new):
+            coded[place] = found[word]
+        known.update((word, ids) for word, ids in found.items() if len(word) <= LONG_WORD)
         self.remembered += WORD_OVERHEAD * len(found)
         return coded
 
@@ -152,15 +167,12 @@ class WordTokens:
         texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), CLOSING, r"\1 \2 ")
         split = pc.split_pattern(texts, " ")
         words = split.flatten().dictionary_encode()
-        coded = self.ids_of(words.dictionary.to_pylist())
-        ids = np.frombuffer(b"".join(coded), self.id_type)
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // ids.itemsize
-        place = words.indices.to_numpy()
-        counts, first = sizes[place], (np.cumsum(sizes) - sizes)[place]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        ids = ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], counts)]
-        borders = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
-        return [ids[start:end].tobytes() for start, end in zip(borders[:-1], borders[1:])]
+        coded = self.ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = pa.array(coded, pa.large_binary()).take(words.indices)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())])
+        borders = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])].tolist()
+        joined = b"" if ids.buffers()[2] is None else ids.buffers()[2].to_pybytes()
+        return [joined[start:end] for start, end in zip(borders[:-1], borders[1:])]
 
 
 @functools.lru_cache(maxsize=2)
@@ -177,6 +189,8 @@ def check_drops_white_space(definition: str) -> None:
             raise ValueError("this tokenizer keeps white space; its texts can't be encoded word by word")
     if [text for text, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a" + TAIL)] != ["a", TAIL]:
         raise ValueError("this tokenizer doesn't cut words off from closing punctuation")
+    if [text for text, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(ascii_lowercase))] != [ascii_lowercase]:
+        raise ValueError("this tokenizer changes or cuts words of small letters")
 
 
 def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
@@ -199,7 +213,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         words = word_tokens(definition, id_type)
-        return pa.array((ids + end for part in portions(texts) for ids in words.encode(part)), pa.binary())
+        return pa.array((ids + end for part in portions(texts, ENCODE_BYTES) for ids in words.encode(part)), pa.binary())
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // shard_text_bytes
