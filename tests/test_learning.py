@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from tripmart.plans import jobs
-from tripmart.plans.learning import _spread, zone_demand_forecast
+from tripmart.plans.learning import _clock_features, _spread, zone_demand_forecast
 from tripmart.sources.tables import read_raw
 
 
@@ -48,6 +48,12 @@ def test_training_tasks_stay_small(spark):
     assert _spread(rows.where("id < 0"), 5_000).count() == 0
 
 
+def test_trips_without_a_time_have_clock_features(spark):
+    """Trees refuse NULL features, and a request time may be missing."""
+    times = spark.sql("SELECT CAST(t AS timestamp_ntz) AS t FROM VALUES ('2021-10-03 07:15:00'), (NULL) AS times(t)")
+    assert {(row["__hour"], row["__dow"]) for row in _clock_features(times, "t").collect()} == {(7.0, 1.0), (-1.0, -1.0)}
+
+
 def test_zone_demand_forecast(spark, mid_dir):
     f = jobs.zone_demand_forecast(spark, mid_dir).toPandas()
     assert (f.forecast >= 0).all() and f.forecast.notna().all()
